@@ -24,9 +24,10 @@ def _col(c: Column | str) -> Column:
 def time_of_day(c: Column | str) -> Column:
     """Seconds since midnight of an 'HH:MM[:SS]' text; null if absent or unreadable."""
     c = _col(c)
-    hours = F.regexp_extract(c, TIME_PATTERN, 1).try_cast("int")
-    minutes = F.regexp_extract(c, TIME_PATTERN, 2).try_cast("int")
-    seconds = F.coalesce(F.regexp_extract(c, TIME_PATTERN, 3).try_cast("int"), F.lit(0))
+    parts = F.split(c, ":")
+    hours = F.get(parts, 0).try_cast("int")
+    minutes = F.get(parts, 1).try_cast("int")
+    seconds = F.coalesce(F.get(parts, 2).try_cast("int"), F.lit(0))
     return F.when(c.rlike(TIME_PATTERN), hours * 3600 + minutes * 60 + seconds).cast("int")
 
 

@@ -13,10 +13,22 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> Da
     """Hint a broadcast only after counting the side; larger sides shuffle.
 
     Use on dimension tables whose plan is cheap to evaluate twice (a stored
-    table or a small reference file)."""
+    table, a small reference file, or one persisted by dimension())."""
     return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
 
 
+def dimension(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """Persist a small derived dimension, check its size once, and return it
+    with a broadcast hint when it is within the limit.
+
+    The persisted copy is recomputed from its lineage if an executor holding
+    it is lost."""
+    from pyspark import StorageLevel
+
+    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    return F.broadcast(kept) if kept.limit(max_rows + 1).count() <= max_rows else kept
+
+
 def rank_worst_first(df: DataFrame, value: str, out: str, partition_by: list[str] | None = None) -> DataFrame:
     """rank() over the value, largest first, ties equal with gaps after them."""
     from pyspark.sql import Window

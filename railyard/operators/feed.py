@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from railyard.functions import file_date, time_of_day, trim_unicode
+from railyard.functions import file_date, time_of_day
 
 KINDS = ("arr", "dep", "pass")
 
@@ -41,8 +41,10 @@ _XML_OPTIONS = {
     "ignoreSurroundingSpaces": "false",
 }
 
-_DECLARATION = r"(?s)^\s*<\?xml.*?\?>"
-_ROOT_NAME = r"^\s*<([A-Za-z_][-A-Za-z0-9_.:]*)"
+# One document after an optional declaration: a root element closed by its own
+# end tag (or self-closed) with nothing but white space after it.
+_STRUCTURE = (r"(?s)^\s*(?:<\?xml.*?\?>)?\s*(?:<([A-Za-z_][-A-Za-z0-9_.:]*)(?:\s[^>]*)?>.*</\1\s*>"
+              r"|<[A-Za-z_][^>]*/>)\s*$")
 _REMOVED_VALUES = r"\satRemoved\s*=\s*(\"[^\"]*\"|'[^']*')"
 
 
@@ -50,23 +52,30 @@ def parse_blocks(messages: DataFrame) -> DataFrame:
     """Each feed block with its parsed message and a status: 'ok', 'malformed',
     'bad_boolean' or 'blank'.
 
-    Well-formedness: Spark's parser must accept the text after the leading
-    declaration, and that text must end where its root element closes, with
-    no second declaration."""
-    body = F.regexp_replace(F.col("message"), _DECLARATION, "")
-    root = F.regexp_extract(body, _ROOT_NAME, 1)
-    closes_root = (body.rlike(r"(?s)^\s*<[^>]*/>\s*$")
-                   | F.regexp_like(body, F.concat(F.lit(r"(?s)</\Q"), root, F.lit(r"\E\s*>\s*$"))))
-    removed = F.transform(F.regexp_extract_all(body, F.lit(_REMOVED_VALUES), 1),
-                          lambda v: F.regexp_replace(v, r"^[\"']|[\"']$", ""))
-    parsed = F.from_xml(body, MESSAGE_SCHEMA, _XML_OPTIONS)
-    staged = messages.select("file_name", "message_no", "message", body.alias("_body"), root.alias("_root"),
-                             closes_root.alias("_closes"), removed.alias("_removed"), parsed.alias("doc"))
+    Spark's XML parser reads the block; it stops at the end of the root
+    element, so a block is also malformed when anything but white space
+    follows that element or a second declaration appears."""
+    msg = F.col("message")
+    # Fast path: the root's own end tag closes the trimmed text; other shapes
+    # (a self-closed root, blanks inside the end tag) go through the full pattern.
+    root = F.regexp_extract(msg, r"<([A-Za-z_][-A-Za-z0-9_.:]*)", 1)
+    trimmed = F.rtrim(msg, F.lit(" \t\r\n"))
+    closes = F.when((root != "") & F.endswith(trimmed, F.concat(F.lit("</"), root, F.lit(">"))), F.lit(True)) \
+        .otherwise(msg.rlike(_STRUCTURE))
+    second_declaration = F.expr("locate('<?xml', message, locate('<?xml', message) + 1) > 0")
+    removed = F.when(F.instr(msg, "atRemoved") > 0, F.transform(
+        F.regexp_extract_all(msg, F.lit(_REMOVED_VALUES), 1),
+        lambda v: F.regexp_replace(v, r"^[\"']|[\"']$", "")))
+    doc = F.from_xml(msg, MESSAGE_SCHEMA, _XML_OPTIONS)
+    # The parse is produced by a generator so that filters on the status are
+    # not pushed below it, which would inline (and repeat) the XML parse.
+    staged = messages.select("file_name", "message_no", "message",
+                             F.inline(F.array(F.struct(doc.alias("doc")))))
     status = (
-        F.when(trim_unicode("message") == "", F.lit("blank"))
-        .when((F.col("_root") == "") | ~F.col("_closes") | F.col("doc").isNull()
-              | F.col("doc._corrupt_record").isNotNull() | F.col("_body").contains("<?xml"), F.lit("malformed"))
-        .when(F.exists("_removed", lambda v: ~v.isin("true", "false")), F.lit("bad_boolean"))
+        F.when(F.length(trimmed) == 0, F.lit("blank")).when(msg.rlike(r"(?U)^\s*$"), F.lit("blank"))
+        .when(F.col("doc").isNull() | F.col("doc._corrupt_record").isNotNull() | ~closes
+              | second_declaration, F.lit("malformed"))
+        .when(F.coalesce(F.exists(removed, lambda v: ~v.isin("true", "false")), F.lit(False)), F.lit("bad_boolean"))
         .otherwise(F.lit("ok"))
     )
     return staged.select("file_name", "message_no", "message", "doc", status.alias("status"))

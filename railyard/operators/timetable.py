@@ -150,6 +150,10 @@ def _stop_id() -> F.Column:
     return F.when(fits, raw).otherwise(F.raise_error(F.lit("timetable position out of range for stop ids")))
 
 
+def _has_broadcast_hint(df: DataFrame) -> bool:
+    return "broadcast" in df._jdf.queryExecution().logical().toString().lower()
+
+
 def planned_stops(kept: DataFrame, stations: DataFrame) -> DataFrame:
     """Planned stops of kept rows at known stations (exact TIPLOC match).
 
@@ -157,7 +161,9 @@ def planned_stops(kept: DataFrame, stations: DataFrame) -> DataFrame:
     the file date, file position, stop kind and list index, so every run and
     every daily merge gives the same ids."""
     exploded = kept.select("rid", "ssd", "file_date", "file_position", F.explode(_tagged_elements()).alias("s"))
-    known = broadcast_if_small(stations.select(F.col("tiploc").alias("tpl")).distinct())
+    known = stations.select(F.col("tiploc").alias("tpl"))
+    if not _has_broadcast_hint(stations):
+        known = broadcast_if_small(known.distinct())
     at_stations = exploded.join(known, exploded["s.e.tpl"] == known.tpl, "left_semi")
     times = {c: F.lit(None).cast("int") for c in
              ("working_arrival", "working_departure", "working_passing", "public_arrival", "public_departure")}

@@ -11,6 +11,21 @@ from railyard.session import store_root
 from railyard.sources.raw import read_raw
 
 
+# Tables whose rows cost the most CPU to parse and flatten.
+SPREAD_TABLES = ("timetable_journeys", "feed_messages")
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin a DataFrame read in fewer splits than the cluster has cores.
+
+    Large inputs already arrive in many splits and are returned unchanged, so
+    this shuffles only inputs small enough for the shuffle not to matter."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 @dataclass(frozen=True)
 class Job:
     """A raw-table folder and the table store a job writes to."""
@@ -27,7 +42,12 @@ class Job:
         return cls(spark, data_dir, store)
 
     def raw(self, name: str) -> DataFrame:
-        return read_raw(self.spark, self.data_dir, name)
+        """A raw table; the parsing-heavy ones are spread over the cores when
+        they arrive in fewer splits than there are cores (small inputs only)."""
+        df = read_raw(self.spark, self.data_dir, name)
+        if name in SPREAD_TABLES:
+            df = spread(df)
+        return df
 
     def output_dir(self, name: str) -> str:
         return f"{self.store}/exports/{name}"

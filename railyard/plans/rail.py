@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from railyard.functions.columns import COMMUTE_END, COMMUTE_START
 from railyard.operators import analysis, feed, stations, timetable
+from railyard.operators.common import dimension
 from railyard.plans.context import Job
 from railyard.schemas import JOURNEYS, STATIONS_ANALYSIS, STOPS
 from railyard.sources import store
@@ -20,7 +21,9 @@ from railyard.sources import store
 # ---------------------------------------------------------------- lazy builders
 
 def stations_frame(job: Job, quarantine: bool = True) -> DataFrame:
-    return stations.build_stations(job.raw("station_list"), job.raw("location_codes"), quarantine=quarantine)
+    """The stations dimension, persisted and size-checked once per job."""
+    return dimension(stations.build_stations(job.raw("station_list"), job.raw("location_codes"),
+                                             quarantine=quarantine))
 
 
 def kept_timetable(job: Job, quarantine: bool = True) -> DataFrame:

@@ -84,6 +84,10 @@ def write_table(df: DataFrame, store: str, name: str, partition_by: list[str] |
     spark = df.sparkSession
     version = f"v{int(time.time() * 1000):013d}-{uuid.uuid4().hex[:8]}"
     path = f"{table_dir(store, name)}/{version}"
+    if partition_by:
+        # Rebalance lets adaptive execution size the files per partition value
+        # and split a value that holds a large share of the rows.
+        df = df.hint("rebalance", *partition_by)
     writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -100,6 +104,6 @@ def replace_partitions(df: DataFrame, store: str, name: str, partition_by: list[
     path = current_version(spark, store, name)
     if path is None:
         return write_table(df, store, name, partition_by)
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (df.hint("rebalance", *partition_by).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*partition_by).parquet(path))
     return path
