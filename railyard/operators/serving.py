@@ -167,14 +167,14 @@ def requested_ids(requests: DataFrame, pattern: str) -> DataFrame:
 
 
 def station_lookup(stations: DataFrame, requests: DataFrame) -> DataFrame:
-    ids = requested_ids(requests, r"^/station/([^/]+)$")
+    ids = requested_ids(requests, r"^/station/([^/]+)\z")
     j = stations.join(ids, stations.tiploc == ids.rid, "left_semi")
     return j.select("tiploc", "nlc", "name", "crs", F.col("latitude").cast("double").alias("latitude"),
                     F.col("longitude").cast("double").alias("longitude"))
 
 
 def station_analysis_lookup(analysis: DataFrame, requests: DataFrame) -> DataFrame:
-    ids = requested_ids(requests, r"^/station/([^/]+)/analysis$")
+    ids = requested_ids(requests, r"^/station/([^/]+)/analysis\z")
     return analysis.join(ids, analysis.tiploc == ids.rid, "left_semi")
 
 

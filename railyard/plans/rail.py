@@ -16,6 +16,7 @@ from railyard.operators.common import dimension
 from railyard.plans.context import Job
 from railyard.schemas import JOURNEYS, STATIONS_ANALYSIS, STOPS
 from railyard.sources import store
+from railyard.sources.raw import read_raw
 
 
 # ---------------------------------------------------------------- lazy builders
@@ -141,13 +142,25 @@ def timetable_daily_merge(spark: SparkSession, data_dir: str, dates: list[str] |
     replaces only that date's stop partition; reruns and any order give the
     full load."""
     job = Job.open(spark, data_dir, store_dir)
-    raw = job.raw("timetable_journeys")
+    # Each date reads only its own file's rows (the prefix filter reaches the
+    # Parquet scan), so the raw table is not spread over the cores here.
+    raw = read_raw(spark, data_dir, "timetable_journeys")
     if dates is None:
         dates = [str(d) for d in _timetable_dates(raw)]
-    st = write_stations(job)
+    st = dimension(write_stations(job))
     for d in dates:
         merge_timetable_date(job, raw, st, d)
-    return public_journeys(store.read_table(spark, job.store, "daily_journeys"))
+    return public_journeys(daily_journeys(job))
+
+
+def daily_journeys(job: Job) -> DataFrame:
+    from railyard.schemas import STORED_JOURNEYS
+
+    return store.read_table(job.spark, job.store, "daily_journeys", STORED_JOURNEYS)
+
+
+def daily_stops(job: Job) -> DataFrame:
+    return store.read_table(job.spark, job.store, "daily_stops", STOPS)
 
 
 def _timetable_dates(raw: DataFrame) -> list:
@@ -158,22 +171,17 @@ def _timetable_dates(raw: DataFrame) -> list:
 
 
 def merge_timetable_date(job: Job, raw: DataFrame, st: DataFrame, day: str) -> None:
+    """Upsert the journeys of one file date and replace that date's planned stops.
+
+    Kept rows of a file all start on the file's date, so the stops of date
+    `day` come from that file alone and are replaced without reading them."""
     from railyard.functions import file_date
-    from railyard.schemas import STORED_JOURNEYS
 
-    today = raw.where(file_date("file_name") == F.lit(day).cast("date"))
+    today = raw.where(F.col("file_name").startswith(str(day)) & (file_date("file_name") == F.lit(day).cast("date")))
     kept = timetable.kept_rows(today)
-    stored = store.read_table(job.spark, job.store, "daily_journeys", STORED_JOURNEYS)
-    merged = timetable.merge_journeys(stored, timetable.upsert_journeys(kept))
-    store.write_table(merged, job.store, "daily_journeys", ["service_date"])
-    stops = timetable.planned_stops(kept, st)
-    current = store.current_version(job.spark, job.store, "daily_stops")
-    if current is None:
-        store.write_table(stops, job.store, "daily_stops", ["service_date"])
-    else:
-        # Only the partition of `day` is replaced; other dates keep their stops.
-        (stops.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("service_date").parquet(current))
+    merged = timetable.merge_journeys(daily_journeys(job), timetable.upsert_journeys(kept))
+    store.write_table(merged, job.store, "daily_journeys")
+    store.replace_partitions(timetable.planned_stops(kept, st), job.store, "daily_stops", ["service_date"])
 
 
 def feed_locations(spark: SparkSession, data_dir: str) -> DataFrame:
