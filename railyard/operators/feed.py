@@ -174,24 +174,76 @@ def replay_order() -> F.Column:
     return F.struct("file_name", "message_no", "location_index", "element_index")
 
 
-def latest_actuals(events: DataFrame) -> DataFrame:
+# Bits of the packed replay key: file rank, message number, location index,
+# element index (63 bits in all, so the key stays a positive long).
+_FILE_BITS, _MESSAGE_BITS, _LOCATION_BITS, _ELEMENT_BITS = 20, 28, 10, 5
+
+
+def file_ranks(messages: DataFrame) -> DataFrame:
+    """Dense rank of the feed's file names in name order (hourly names sort in
+    time order): one row per file, a small dimension."""
+    from pyspark.sql import Window
+
+    from railyard.operators.common import dimension
+
+    names = messages.select("file_name").distinct()
+    return dimension(names.withColumn("file_rank", (F.row_number().over(Window.orderBy("file_name")) - 1)
+                                      .cast("long")))
+
+
+def with_replay_key(events: DataFrame, ranks: DataFrame) -> DataFrame:
+    """Adds replay_key, a long that orders events exactly as (file_name,
+    message_no, location_index, element_index) do.
+
+    A long key lets the latest-actual aggregation use hash aggregation
+    instead of sorting every event.  Values outside the bit budget fail the
+    job rather than mis-order it."""
+    j = events.join(ranks, "file_name")
+    fr, mn = F.col("file_rank"), F.col("message_no").cast("long")
+    li, ei = F.col("location_index").cast("long"), F.col("element_index").cast("long")
+    fits = ((fr < (1 << _FILE_BITS)) & (mn >= 0) & (mn < (1 << _MESSAGE_BITS))
+            & (li < (1 << _LOCATION_BITS)) & (ei < (1 << _ELEMENT_BITS)))
+    key = (F.shiftleft(fr, _MESSAGE_BITS + _LOCATION_BITS + _ELEMENT_BITS)
+           + F.shiftleft(mn, _LOCATION_BITS + _ELEMENT_BITS) + F.shiftleft(li, _ELEMENT_BITS) + ei)
+    return j.withColumn("replay_key", F.when(fits, key).otherwise(
+        F.raise_error(F.lit("feed position out of range for the replay key")))).drop("file_rank")
+
+
+def latest_actuals(events: DataFrame, ranks: DataFrame | None = None) -> DataFrame:
     """The final actual per (journey, location, kind): the last set or
     retraction in replay order wins, whatever time it carries; a final
-    retraction leaves null.  Events of kind 'none' are ignored."""
-    acting = events.where(F.col("action").isin("set", "retract"))
-    return (
-        acting.groupBy("journey_id", "tiploc", "kind")
-        .agg(F.max_by(F.struct("actual", "file_name", "message_no"), replay_order()).alias("w"))
-        .select("journey_id", "tiploc", "kind", F.col("w.actual").cast("int").alias("actual"),
-                F.col("w.file_name").alias("file_name"), F.col("w.message_no").alias("message_no"))
-    )
-
+    retraction leaves null.  Events of kind 'none' are ignored.
 
-def actuals_by_stop_key(events: DataFrame) -> DataFrame:
+    With file ranks the winner is found by hash aggregation on the packed
+    replay key, and its file and message are decoded from that key."""
+    acting = events.where(F.col("action").isin("set", "retract"))
+    if ranks is None:
+        return (
+            acting.groupBy("journey_id", "tiploc", "kind")
+            .agg(F.max_by(F.struct("actual", "file_name", "message_no"), replay_order()).alias("w"))
+            .select("journey_id", "tiploc", "kind", F.col("w.actual").cast("int").alias("actual"),
+                    F.col("w.file_name").alias("file_name"), F.col("w.message_no").alias("message_no"))
+        )
+    keyed = with_replay_key(acting.drop("replay_key") if "replay_key" in acting.columns else acting, ranks)
+    best = keyed.groupBy("journey_id", "tiploc", "kind").agg(
+        F.max_by("actual", "replay_key").alias("actual"), F.max("replay_key").alias("k"))
+    decoded = best.select(
+        "journey_id", "tiploc", "kind", F.col("actual").cast("int").alias("actual"),
+        F.shiftright("k", _MESSAGE_BITS + _LOCATION_BITS + _ELEMENT_BITS).alias("file_rank"),
+        F.shiftright("k", _LOCATION_BITS + _ELEMENT_BITS).bitwiseAND((1 << _MESSAGE_BITS) - 1).alias("message_no"))
+    return decoded.join(ranks, "file_rank").select("journey_id", "tiploc", "kind", "actual", "file_name",
+                                                   "message_no")
+
+
+def actuals_by_stop_key(events: DataFrame, ranks: DataFrame | None = None) -> DataFrame:
     """Latest arrival, departure and passing actuals per (journey, location) in
     one aggregation; a kind without events gives null, as does a retraction."""
     acting = events.where(F.col("action").isin("set", "retract"))
-    order = replay_order()
+    if ranks is None:
+        order = replay_order()
+    else:
+        acting = with_replay_key(acting, ranks)
+        order = F.col("replay_key")
     aggs = [F.max_by(F.col("actual"), F.when(F.col("kind") == k, order)).alias(k) for k in KINDS]
     return acting.groupBy("journey_id", "tiploc").agg(*aggs)
 

@@ -67,7 +67,7 @@ def feature_collection(features: DataFrame, properties: list[tuple[str, str]]) -
 
 
 def write_document(doc: DataFrame, path: str) -> None:
-    doc.coalesce(1).write.mode("overwrite").text(path)
+    doc.coalesce(1).write.mode("errorifexists").text(path)
 
 
 def export_records(analysis: DataFrame) -> DataFrame:
@@ -82,7 +82,7 @@ def export_records(analysis: DataFrame) -> DataFrame:
 
 
 def write_json_lines(df: DataFrame, path: str) -> None:
-    df.write.mode("overwrite").option("ignoreNullFields", "false").json(path)
+    df.write.mode("errorifexists").option("ignoreNullFields", "false").json(path)
 
 
 # ---------------------------------------------------------------- request-driven lookups

@@ -50,4 +50,7 @@ class Job:
         return df
 
     def output_dir(self, name: str) -> str:
-        return f"{self.store}/exports/{name}"
+        """A fresh folder for one export run (earlier runs stay as they are)."""
+        from railyard.sources.store import new_version
+
+        return f"{self.store}/exports/{name}/{new_version()}"

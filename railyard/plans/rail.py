@@ -45,11 +45,16 @@ def feed_blocks(job: Job) -> DataFrame:
     return feed.parse_blocks(job.raw("feed_messages"))
 
 
+def feed_file_ranks(job: Job) -> DataFrame:
+    """Replay order between feed files, from the file-name column alone."""
+    return feed.file_ranks(read_raw(job.spark, job.data_dir, "feed_messages"))
+
+
 def replayed_stops_frame(job: Job, planned: DataFrame | None = None, late_days: int = 0) -> DataFrame:
     """Planned stops with the feed's latest actuals applied."""
     planned = planned if planned is not None else planned_stops_frame(job)
     events = feed.time_events(feed_blocks(job), late_days=late_days, dedupe=False)
-    return feed.apply_actuals(planned, feed.actuals_by_stop_key(events))
+    return feed.apply_actuals(planned, feed.actuals_by_stop_key(events, feed_file_ranks(job)))
 
 
 # ---------------------------------------------------------------- stored tables
@@ -199,7 +204,8 @@ def feed_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feed_latest_actuals(spark: SparkSession, data_dir: str) -> DataFrame:
-    return feed.latest_actuals(feed.time_events(feed_blocks(Job.open(spark, data_dir)), dedupe=False))
+    job = Job.open(spark, data_dir)
+    return feed.latest_actuals(feed.time_events(feed_blocks(job), dedupe=False), feed_file_ranks(job))
 
 
 def feed_replay(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -43,8 +43,9 @@ def service_count_geojson(spark: SparkSession, data_dir: str) -> DataFrame:
 def station_analysis_export(spark: SparkSession, data_dir: str) -> DataFrame:
     job = Job.open(spark, data_dir)
     records = serving.export_records(build_all(job)["stations_analysis"])
-    serving.write_json_lines(records, job.output_dir("station_analysis_export"))
-    return spark.read.schema(records.schema).json(job.output_dir("station_analysis_export"))
+    out = job.output_dir("station_analysis_export")
+    serving.write_json_lines(records, out)
+    return spark.read.schema(records.schema).json(out)
 
 
 def station_search(spark: SparkSession, data_dir: str) -> DataFrame:

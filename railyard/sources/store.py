@@ -1,20 +1,22 @@
 """Versioned Parquet tables.
 
-Each write of a whole table goes to a new version folder; a small pointer
-file then switches readers to it, so a job never overwrites files that a
-running query is reading.  Partition replacement (one service date at a time)
+Each write of a whole table goes to a new version folder named so that it
+sorts after the earlier ones; readers take the newest version whose write
+has committed (Spark's success marker), so a job never overwrites files that
+a running query is reading and never deletes an earlier version.  Partition replacement (one service date at a time)
 writes into the current version with dynamic partition overwrite and is used
 only when the new rows do not come from the partitions being replaced."""
 
 from __future__ import annotations
 
+import itertools
 import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-POINTER = "_CURRENT"
+DONE_MARKER = "_SUCCESS"
 
 
 def _jvm_fs(spark: SparkSession, path: str):
@@ -23,33 +25,27 @@ def _jvm_fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
-def _read_text(spark: SparkSession, path: str) -> str | None:
-    fs, p = _jvm_fs(spark, path)
+_sequence = itertools.count()
+
+
+def new_version() -> str:
+    """A version name that sorts after every earlier one (nanosecond clock,
+    then a counter for writes within the same tick)."""
+    return f"v{time.time_ns():020d}-{next(_sequence):08d}-{uuid.uuid4().hex[:8]}"
+
+
+def versions(spark: SparkSession, folder: str) -> list[str]:
+    """Completed version folders under folder (those with Spark's success marker), oldest first."""
+    fs, p = _jvm_fs(spark, folder)
     if not fs.exists(p):
-        return None
-    stream = fs.open(p)
-    try:
-        reader = spark.sparkContext._jvm.java.io.BufferedReader(
-            spark.sparkContext._jvm.java.io.InputStreamReader(stream, "UTF-8"))
-        line = reader.readLine()
-        return line.strip() if line else None
-    finally:
-        stream.close()
-
-
-def _write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small file by writing a sibling and renaming it into place."""
-    fs, p = _jvm_fs(spark, path)
-    jvm = spark.sparkContext._jvm
-    tmp = jvm.org.apache.hadoop.fs.Path(path + "." + uuid.uuid4().hex + ".tmp")
-    out = fs.create(tmp, True)
-    try:
-        out.write(bytearray(text.encode("utf-8")))
-    finally:
-        out.close()
-    if fs.exists(p):
-        fs.delete(p, False)
-    fs.rename(tmp, p)
+        return []
+    done = []
+    for status in fs.listStatus(p):
+        name = status.getPath().getName()
+        if status.isDirectory() and name.startswith("v") and fs.exists(
+                spark.sparkContext._jvm.org.apache.hadoop.fs.Path(status.getPath(), DONE_MARKER)):
+            done.append(name)
+    return sorted(done)
 
 
 def table_dir(store: str, name: str) -> str:
@@ -57,9 +53,9 @@ def table_dir(store: str, name: str) -> str:
 
 
 def current_version(spark: SparkSession, store: str, name: str) -> str | None:
-    """Folder of the table's current version, or None if never written."""
-    version = _read_text(spark, f"{table_dir(store, name)}/{POINTER}")
-    return f"{table_dir(store, name)}/{version}" if version else None
+    """Folder of the table's newest completed version, or None if never written."""
+    done = versions(spark, table_dir(store, name))
+    return f"{table_dir(store, name)}/{done[-1]}" if done else None
 
 
 def exists(spark: SparkSession, store: str, name: str) -> bool:
@@ -80,10 +76,9 @@ def read_table(spark: SparkSession, store: str, name: str, schema: StructType |
 
 
 def write_table(df: DataFrame, store: str, name: str, partition_by: list[str] | None = None) -> str:
-    """Write a new version of the whole table and switch the pointer to it."""
-    spark = df.sparkSession
-    version = f"v{int(time.time() * 1000):013d}-{uuid.uuid4().hex[:8]}"
-    path = f"{table_dir(store, name)}/{version}"
+    """Write a new version of the whole table; readers switch to it once its
+    write has committed."""
+    path = f"{table_dir(store, name)}/{new_version()}"
     if partition_by:
         # Rebalance lets adaptive execution size the files per partition value
         # and split a value that holds a large share of the rows.
@@ -92,7 +87,6 @@ def write_table(df: DataFrame, store: str, name: str, partition_by: list[str] |
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
-    _write_text(spark, f"{table_dir(store, name)}/{POINTER}", version)
     return path
 
 

@@ -135,3 +135,14 @@ def test_no_python_in_feed_plan(spark, datasets):
     plan = events._jdf.queryExecution().executedPlan().toString()
     assert "Python" not in plan and "ArrowEval" not in plan
     assert events.where(F.col("action") == "set").count() > 0
+
+
+@pytest.mark.parametrize("name", ["sf0.001", "odd", "made_up"])
+def test_packed_replay_key_gives_same_latest(spark, datasets, name):
+    frame = _frame(spark, datasets[name])
+    events = feed.time_events(feed.parse_blocks(frame), dedupe=False)
+    plain = sorted(tuple(r) for r in feed.latest_actuals(events).collect())
+    keyed = feed.latest_actuals(events, feed.file_ranks(frame))
+    assert sorted(tuple(r) for r in keyed.collect()) == plain
+    plan = keyed._jdf.queryExecution().executedPlan().toString()
+    assert "SortAggregate" not in plan
