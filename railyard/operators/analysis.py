@@ -70,13 +70,15 @@ def station_analysis(stations: DataFrame, stops: DataFrame, wrap_midnight: bool
 def station_analysis_by_date(stations: DataFrame, stops: DataFrame) -> DataFrame:
     """The station analysis per service date, ranked within each date.
 
-    The output grid is every station for every service date that has stops;
-    both sides are small dimensions, and the dates side is size-checked
-    before it is broadcast."""
-    from railyard.operators.common import broadcast_if_small
-
-    sums = _delay_sums(with_delay(stops), ["station_tiploc", "service_date"], COMMUTE_START, COMMUTE_END)
-    dates = broadcast_if_small(stops.select("service_date").distinct(), 100_000)
+    Stops are first reduced to one row per (station, date); that small table
+    is persisted and size-checked once, and the service dates are taken from
+    it.  The output grid is every station for every such date: both sides are
+    small dimensions and the grid is the output itself."""
+    from railyard.operators.common import broadcast_if_small, dimension
+
+    sums = dimension(_delay_sums(with_delay(stops), ["station_tiploc", "service_date"], COMMUTE_START,
+                                 COMMUTE_END))
+    dates = broadcast_if_small(sums.select("service_date").distinct(), 100_000)
     grid = stations.select("tiploc").crossJoin(dates)
     joined = grid.join(sums, (grid.tiploc == sums.station_tiploc) & (grid.service_date == sums.service_date),
                        "left")
