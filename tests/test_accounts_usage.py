@@ -251,3 +251,13 @@ def test_registration_rules(spark):
     got = {r.id: r.email for r in accounts.accepted_registrations(
         accounts.classify_registrations(customers, regs)).collect()}
     assert got == {"r2": "NEW@X", "r4": "TAKEN@X", "r7": " NEW@X", "r0": "FIRST@X"}
+
+
+def test_quota_runs_across_midnight(spark):
+    # Requests one second apart around midnight form one run spanning two days.
+    base = datetime(2026, 1, 1, 23, 59, 0, tzinfo=UTC)
+    seconds = [0, 20, 40, 59, 61, 62, 125, 3600 * 30]
+    rows = [(i, "app", base + timedelta(seconds=s), "accepted") for i, s in enumerate(seconds)]
+    df = spark.createDataFrame(rows, "request_id bigint, application_id string, ts timestamp, outcome string")
+    got = [(r.position, r.allowed) for r in usage.request_quota(df, limit=3).orderBy("request_id").collect()]
+    assert got == [(1, True), (2, True), (3, True), (4, False), (1, True), (2, True), (1, True), (1, True)]
