@@ -219,7 +219,7 @@ def dropped_late_statuses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unmatched_feed_events(spark: SparkSession, data_dir: str) -> DataFrame:
     job = Job.open(spark, data_dir)
-    events = feed.time_events(feed_blocks(job), dedupe=False)
+    events = feed.time_events(feed_blocks(job))
     return feed.unmatched_events(events, planned_stops_frame(job), journeys_frame(job))
 
 

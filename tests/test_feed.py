@@ -146,3 +146,18 @@ def test_packed_replay_key_gives_same_latest(spark, datasets, name):
     assert sorted(tuple(r) for r in keyed.collect()) == plain
     plan = keyed._jdf.queryExecution().executedPlan().toString()
     assert "SortAggregate" not in plan
+
+
+def test_unmatched_events_count_repeated_blocks_once(spark, odd):
+    from railyard.plans import rail
+
+    rows = _rows_from(f"{odd}/feed_messages.parquet")
+    events = [e for e in bf.time_events(bf.unique_blocks(rows)) if e["action"] in ("set", "retract")]
+    stops = {(r.journey_id, r.station_tiploc) for r in rail.feed_replay(spark, odd).collect()}
+    want = {}
+    for e in events:
+        k = (e["journey_id"], e["tiploc"])
+        if k not in stops:
+            want[k] = want.get(k, 0) + 1
+    got = {(r.journey_id, r.tiploc): r.events for r in rail.unmatched_feed_events(spark, odd).collect()}
+    assert got == want
