@@ -201,3 +201,20 @@ def feed_coverage(stops: DataFrame) -> DataFrame:
         F.sum(F.when(any_actual, 1).otherwise(0)).cast("long").alias("with_actual"),
         F.count("delay_seconds").alias("with_delay"),
     ).withColumn("actual_share", F.col("with_actual").cast("double") / F.col("stops"))
+
+
+def station_dwell_times(stops: DataFrame) -> DataFrame:
+    """How long trains stand at each station: per station, calls with a planned
+    arrival and departure, the mean planned dwell, and over calls that also
+    have both actual times the mean actual dwell and the mean extra dwell
+    (actual minus planned), all in seconds."""
+    planned = F.col("working_departure") - F.col("working_arrival")
+    actual = F.col("actual_departure") - F.col("actual_arrival")
+    calls = stops.where(F.col("working_arrival").isNotNull() & F.col("working_departure").isNotNull())
+    both = F.col("actual_arrival").isNotNull() & F.col("actual_departure").isNotNull()
+    return calls.groupBy(F.col("station_tiploc").alias("tiploc")).agg(
+        F.count(F.lit(1)).alias("calls"),
+        F.avg(planned).alias("planned_dwell"),
+        F.count(F.when(both, 1)).alias("reported"),
+        F.avg(F.when(both, actual)).alias("actual_dwell"),
+        F.avg(F.when(both, actual - planned)).alias("extra_dwell"))

@@ -279,3 +279,8 @@ def station_cancellations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def empty_analysis(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame([], STATIONS_ANALYSIS)
+
+
+def station_dwell_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Planned and actual dwell per station from the replayed stops."""
+    return analysis.station_dwell_times(replayed_stops_frame(Job.open(spark, data_dir)))

@@ -161,3 +161,24 @@ def test_operator_punctuality_matches_python(spark, replay):
            for r in analysis.operator_punctuality(rail.journeys_frame(job), stops).collect()}
     assert got == {k: (j, s, pytest.approx(sum(a) / len(a) / 60) if a else 0.0,
                        pytest.approx(sum(c) / len(c) / 60) if c else 0.0) for k, (j, s, a, c) in per.items()}
+
+
+def test_dwell_times_match_python(spark, replay):
+    _, _, stops, rows = replay
+    per = defaultdict(lambda: [[], [], []])
+    for r in rows:
+        if r["working_arrival"] is None or r["working_departure"] is None:
+            continue
+        p = per[r["station_tiploc"]]
+        planned = r["working_departure"] - r["working_arrival"]
+        p[0].append(planned)
+        if r["actual_arrival"] is not None and r["actual_departure"] is not None:
+            actual = r["actual_departure"] - r["actual_arrival"]
+            p[1].append(actual)
+            p[2].append(actual - planned)
+    got = {r.tiploc: (r.calls, r.planned_dwell, r.reported, r.actual_dwell, r.extra_dwell)
+           for r in analysis.station_dwell_times(stops).collect()}
+
+    def mean(xs):
+        return pytest.approx(sum(xs) / len(xs)) if xs else None
+    assert got == {k: (len(a), mean(a), len(b), mean(b), mean(c)) for k, (a, b, c) in per.items()}
