@@ -64,64 +64,104 @@ def rejected_registrations(classified: DataFrame) -> DataFrame:
 
 
 # ---------------------------------------------------------------- applications
+#
+# An application is absent until a valid create makes it live with that
+# create's customer as owner; it stays live until a delete by the owner.
+# Approvals and key rotations count only from the owner while live; every
+# other change does nothing.  The live periods are found a period at a time
+# for all applications together (a join and an aggregate each), then keys and
+# approval inside each period come from running windows, so no application's
+# history is gathered in one place.
 
-_STATE = "struct<live:boolean,name:string,key:string,customer_id:string,approved:boolean,ts:timestamp,seq:bigint>"
-
-
-def _step(state: F.Column, ch: F.Column) -> F.Column:
-    """Apply one change to an application's state."""
-    live, owner = state["live"], state["customer_id"]
-    by_owner = live & (ch["customer_id"] == owner)
-    create_ok = (~live) & (ch["op"] == "create") & ch["name"].isNotNull() & (ch["name"] != "") \
-        & ch["key"].isNotNull() & ch["customer_known"]
-    approve_ok = by_owner & (ch["op"] == "approve") & ch["key"].isNotNull()
-    rotate_ok = by_owner & (ch["op"] == "rotate") & ch["key"].isNotNull()
-    delete_ok = by_owner & (ch["op"] == "delete")
-
-    def pick(create_v, approve_v, rotate_v, delete_v, keep):
-        return (F.when(create_ok, create_v).when(approve_ok, approve_v).when(rotate_ok, rotate_v)
-                .when(delete_ok, delete_v).otherwise(keep))
-    null_s = F.lit(None).cast("string")
-    return F.struct(
-        pick(F.lit(True), F.lit(True), F.lit(True), F.lit(False), live).alias("live"),
-        pick(ch["name"], state["name"], state["name"], null_s, state["name"]).alias("name"),
-        pick(ch["key"], ch["key"], ch["key"], null_s, state["key"]).alias("key"),
-        pick(ch["customer_id"], owner, owner, null_s, owner).alias("customer_id"),
-        pick(F.lit(False), F.lit(True), state["approved"], F.lit(False), state["approved"]).alias("approved"),
-        ch["ts"].alias("ts"), ch["seq"].alias("seq"),
-    )
+MAX_PERIODS = 10_000
 
 
-def application_versions(changes: DataFrame, customers: DataFrame) -> DataFrame:
-    """The state of every application after each of its changes, in seq order,
-    with the interval [valid_from, valid_to) in which that state holds.
-
-    Changes repeat in the log (a retried write); copies count once.  The fold
-    runs per application over its own short change list."""
+def _changes(changes: DataFrame, customers: DataFrame) -> DataFrame:
+    """Changes once each (a retried write repeats its seq), flagged by whether
+    the customer exists."""
     ids = broadcast_if_small(customers.select(F.col("id").alias("_cid")).distinct())
     ch = changes.dropDuplicates(["seq"])
-    ch = ch.join(ids, ch.customer_id == ids._cid, "left").withColumn("customer_known", F.col("_cid").isNotNull())
-    items = F.struct("seq", "ts", "op", "customer_id", "name", "key", "customer_known")
-    grouped = ch.groupBy("application_id").agg(F.array_sort(F.collect_list(items)).alias("changes"))
-    start = F.struct(F.lit(False).alias("live"), F.lit(None).cast("string").alias("name"),
-                     F.lit(None).cast("string").alias("key"), F.lit(None).cast("string").alias("customer_id"),
-                     F.lit(False).alias("approved"), F.lit(None).cast("timestamp").alias("ts"),
-                     F.lit(None).cast("bigint").alias("seq"))
-    folded = grouped.select("application_id", F.aggregate(
-        "changes", F.array().cast(f"array<{_STATE}>"),
-        lambda acc, c: F.concat(acc, F.array(_step(F.coalesce(F.try_element_at(acc, F.lit(-1)), start), c)))).alias("v"))
-    versions = folded.select("application_id", F.posexplode("v").alias("i", "s"), F.col("v").alias("all"))
-    return versions.select(
-        "application_id", F.col("s.*"),
-        F.col("s.ts").alias("valid_from"),
-        F.try_element_at(F.col("all"), F.col("i") + 2)["ts"].alias("valid_to"),
-    ).drop("ts")
+    return ch.join(ids, ch.customer_id == ids._cid, "left").withColumn(
+        "customer_known", F.col("_cid").isNotNull()).drop("_cid")
+
+
+def live_periods(ch: DataFrame) -> DataFrame:
+    """(application_id, start_seq, owner, end_seq): each period an application
+    is live, from its valid create to the owner's delete (null while live)."""
+    creates = ch.where((F.col("op") == "create") & F.col("name").isNotNull() & (F.col("name") != "")
+                       & F.col("key").isNotNull() & F.col("customer_known")).select(
+        "application_id", F.col("seq").alias("c_seq"), F.col("customer_id").alias("c_owner"))
+    deletes = ch.where(F.col("op") == "delete").select(
+        "application_id", F.col("seq").alias("d_seq"), F.col("customer_id").alias("d_customer"))
+
+    def first_create(after: DataFrame | None) -> DataFrame:
+        c = creates
+        if after is not None:
+            c = c.join(after, "application_id").where(F.col("c_seq") > F.col("_after")).drop("_after")
+        return c.groupBy("application_id").agg(F.min_by(F.struct("c_seq", "c_owner"), "c_seq").alias("s")).select(
+            "application_id", F.col("s.c_seq").alias("start_seq"), F.col("s.c_owner").alias("owner"))
+
+    from railyard.session import ensure_checkpoints
+
+    ensure_checkpoints(ch.sparkSession)
+    periods = None
+    starts = first_create(None).checkpoint()
+    for _ in range(MAX_PERIODS):
+        ends = (starts.join(deletes, "application_id")
+                .where((F.col("d_seq") > F.col("start_seq")) & (F.col("d_customer") == F.col("owner")))
+                .groupBy("application_id", "start_seq").agg(F.min("d_seq").alias("end_seq")))
+        found = starts.join(ends, ["application_id", "start_seq"], "left").checkpoint()
+        periods = found if periods is None else periods.unionByName(found)
+        closed = found.where(F.col("end_seq").isNotNull()).select("application_id", F.col("end_seq").alias("_after"))
+        starts = first_create(closed).checkpoint()
+        if starts.limit(1).count() == 0:
+            return periods
+    raise RuntimeError("an application has more live periods than MAX_PERIODS")
+
+
+def application_versions(changes: DataFrame, customers: DataFrame) -> DataFrame:
+    """The state of every application after each change that alters it, in seq
+    order, with the interval [valid_from, valid_to) in which that state holds.
+
+    Rows: application_id, live, name, key, customer_id, approved, seq,
+    valid_from, valid_to."""
+    ch = _changes(changes, customers)
+    periods = live_periods(ch)
+    # Each change belongs to the latest period started at or before it.
+    marks = periods.select("application_id", F.col("start_seq").alias("seq"), F.lit(True).alias("_starts"))
+    flagged = ch.join(marks, ["application_id", "seq"], "left")
+    so_far = Window.partitionBy("application_id").orderBy("seq").rowsBetween(Window.unboundedPreceding, 0)
+    flagged = flagged.withColumn("start_seq", F.max(F.when(F.col("_starts"), F.col("seq"))).over(so_far))
+    inside = flagged.join(periods, ["application_id", "start_seq"]).where(
+        F.col("end_seq").isNull() | (F.col("seq") <= F.col("end_seq")))
+    owner_change = F.col("customer_id") == F.col("owner")
+    effective = ((F.col("seq") == F.col("start_seq")) | (F.col("seq") == F.col("end_seq"))
+                 | (owner_change & F.col("op").isin("approve", "rotate") & F.col("key").isNotNull()))
+    eff = inside.where(effective)
+    period = Window.partitionBy("application_id", "start_seq").orderBy("seq").rowsBetween(
+        Window.unboundedPreceding, 0)
+    is_delete = F.col("seq") == F.col("end_seq")
+    states = eff.select(
+        "application_id", "seq", "ts",
+        (~F.coalesce(is_delete, F.lit(False))).alias("live"),
+        F.first(F.when(F.col("seq") == F.col("start_seq"), F.col("name")), ignorenulls=True).over(period)
+        .alias("name"),
+        F.last(F.when(~F.coalesce(is_delete, F.lit(False)), F.col("key")), ignorenulls=True).over(period)
+        .alias("key"),
+        F.max(F.when(F.col("op") == "approve", 1).otherwise(0)).over(period).cast("boolean").alias("approved"),
+        F.col("owner").alias("customer_id"))
+    following = Window.partitionBy("application_id").orderBy("seq")
+    return states.select(
+        "application_id", "live", "name", "key", "customer_id", "approved", "seq",
+        F.col("ts").alias("valid_from"), F.lead("ts").over(following).alias("valid_to"))
 
 
 def application_snapshot(changes: DataFrame, customers: DataFrame) -> DataFrame:
     """Live applications after every change: id, name, key, customer_id, approved."""
-    v = application_versions(changes, customers).where(F.col("valid_to").isNull() & F.col("live"))
-    return v.select(F.col("application_id").alias("id"), "name", "key", "customer_id", "approved").select(
+    v = application_versions(changes, customers)
+    last = Window.partitionBy("application_id").orderBy(F.desc("seq"))
+    final = v.withColumn("_n", F.row_number().over(last)).where((F.col("_n") == 1) & F.col("live"))
+    return final.select(F.col("application_id").alias("id"), "name", "key", "customer_id", "approved").select(
         *[F.col(f.name).cast(f.dataType) for f in APPLICATIONS.fields])
 
 

@@ -57,3 +57,12 @@ def store_root(spark: SparkSession) -> str:
     if root:
         return root.rstrip("/")
     return checkpoint_dir(spark) + "/tables"
+
+
+def ensure_checkpoints(spark: SparkSession) -> str:
+    """Register the shared checkpoint folder with the SparkContext, so that
+    DataFrame.checkpoint() writes there."""
+    folder = checkpoint_dir(spark)
+    if spark.sparkContext.getCheckpointDir() is None:
+        spark.sparkContext.setCheckpointDir(folder)
+    return folder

@@ -261,3 +261,29 @@ def test_quota_runs_across_midnight(spark):
     df = spark.createDataFrame(rows, "request_id bigint, application_id string, ts timestamp, outcome string")
     got = [(r.position, r.allowed) for r in usage.request_quota(df, limit=3).orderBy("request_id").collect()]
     assert got == [(1, True), (2, True), (3, True), (4, False), (1, True), (2, True), (1, True), (1, True)]
+
+
+def test_application_lifecycle_cases(spark):
+    customers = spark.createDataFrame([("c1", "A@X", "h", "A", "B"), ("c2", "B@X", "h", "C", "D")],
+                                      "id string, email string, hash string, forename string, surname string")
+    t0 = datetime(2026, 1, 1, tzinfo=UTC)
+    # Made-up change log for the test (ids, names and keys are invented).
+    log = [
+        (1, "create", "a1", "c1", "App", "k1"), (2, "create", "a1", "c2", "Other", "kx"),
+        (3, "approve", "a1", "c2", None, "k2"), (4, "rotate", "a1", "c1", None, None),
+        (5, "approve", "a1", "c1", None, "k3"), (6, "delete", "a1", "c2", None, None),
+        (7, "delete", "a1", "c1", None, None), (8, "rotate", "a1", "c1", None, "k4"),
+        (9, "create", "a1", "c2", "Again", "k5"), (9, "create", "a1", "c2", "Again", "k5"),
+        (10, "create", "a2", "c9", "Unknown owner", "k6"), (11, "create", "a3", "c1", "", "k7"),
+        (12, "create", "a4", "c1", "Kept", "k8"), (13, "rotate", "a4", "c1", None, "k9"),
+        (14, "approve", "zz", "c1", None, "k0"),
+    ]
+    changes = spark.createDataFrame(
+        [(seq, t0 + timedelta(minutes=seq), op, a, c, n, k) for seq, op, a, c, n, k in log],
+        "seq bigint, ts timestamp, op string, application_id string, customer_id string, name string, key string")
+    got = {r.id: (r.name, r.key, r.customer_id, r.approved)
+           for r in accounts.application_snapshot(changes, customers).collect()}
+    assert got == {"a1": ("Again", "k5", "c2", False), "a4": ("Kept", "k9", "c1", False)}
+    versions = accounts.application_versions(changes, customers).where("application_id = 'a1'").orderBy("seq")
+    assert [(r.seq, r.live, r.key, r.approved) for r in versions.collect()] == [
+        (1, True, "k1", False), (5, True, "k3", True), (7, False, "k3", True), (9, True, "k5", False)]
