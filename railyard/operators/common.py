@@ -13,7 +13,7 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> Da
     """Hint a broadcast only after counting the side; larger sides shuffle.
 
     Use on dimension tables whose plan is cheap to evaluate twice (a stored
-    table, a small reference file, or one persisted by dimension())."""
+    table, a small lookup file, or one persisted by dimension())."""
     return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
 
 

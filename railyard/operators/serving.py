@@ -199,7 +199,7 @@ def cleaned_sql(sql: F.Column) -> F.Column:
     return trim_unicode(s)
 
 
-def sql_verdict(cleaned: F.Column) -> F.Column:
+def gate_reason(cleaned: F.Column) -> F.Column:
     """First failing rule of the read-only gate, or null when allowed."""
     s = F.lower(cleaned)
     keywords = r"(?<![A-Za-z0-9_])(" + "|".join(BLOCKED_KEYWORDS) + r")(?![A-Za-z0-9_])"
@@ -217,7 +217,7 @@ def sql_verdict(cleaned: F.Column) -> F.Column:
 def sql_audit(query_log: DataFrame) -> DataFrame:
     c = cleaned_sql(F.col("sql"))
     return query_log.select("query_id", c.alias("cleaned_sql")).withColumn(
-        "reason", sql_verdict(F.col("cleaned_sql"))).select(
+        "reason", gate_reason(F.col("cleaned_sql"))).select(
         "query_id", "cleaned_sql", F.col("reason").isNull().alias("allowed"), "reason")
 
 
@@ -227,10 +227,10 @@ def adhoc_query(spark: SparkSession, sql: str, stations: DataFrame, analysis: Da
 
     The statement must pass the same gate as sql_audit; views are named after
     the published tables."""
-    verdict = spark.createDataFrame([(sql,)], "sql string").select(
-        cleaned_sql(F.col("sql")).alias("c")).select("c", sql_verdict(F.col("c")).alias("r")).first()
-    if verdict.r is not None:
-        raise ValueError(f"statement rejected by the read-only gate: {verdict.r}")
+    checked = spark.createDataFrame([(sql,)], "sql string").select(
+        cleaned_sql(F.col("sql")).alias("c")).select("c", gate_reason(F.col("c")).alias("r")).first()
+    if checked.r is not None:
+        raise ValueError(f"statement rejected by the read-only gate: {checked.r}")
     stations.createOrReplaceTempView("stations")
     analysis.createOrReplaceTempView("stations_analysis")
-    return spark.sql(verdict.c).limit(limit)
+    return spark.sql(checked.c).limit(limit)

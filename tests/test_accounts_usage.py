@@ -28,6 +28,7 @@ def _requests(spark, headers):
 
 
 def test_bearer_cases(spark):
+    # Made-up credentials for the test.
     headers = ["Bearer " + b64("app-id:app-key"), "Bearer " + b64("app-id:app-key", pad=False),
                "Basic " + b64("app-id:app-key"), "bearer " + b64("app-id:app-key"), "Bearer not-base64",
                "Bearer " + b64("appidonly"), "Bearer " + b64(":app-key"), "Bearer " + b64("app-id:"),
@@ -44,6 +45,7 @@ def test_bearer_cases(spark):
 
 
 def _quota(spark, seconds, limit):
+    # Made-up accepted requests of one application, seconds after a base time.
     base = datetime(2026, 1, 1, tzinfo=UTC)
     rows = [(i, "app", base + timedelta(seconds=s), "accepted") for i, s in enumerate(seconds)]
     df = spark.createDataFrame(rows, "request_id bigint, application_id string, ts timestamp, outcome string")
