@@ -99,22 +99,31 @@ def search_terms(requests: DataFrame) -> DataFrame:
     return r.select(trim_unicode(value).alias("term")).distinct()
 
 
-def _like_regex(term: F.Column) -> F.Column:
-    """Java regex for an ILIKE '%term%' match: % any run, _ any one character,
-    a backslash makes the next character literal."""
-    tokens = F.regexp_extract_all(term, F.lit(r"(?s)\\.|."), 0)
+def _like_pattern(term: F.Column) -> F.Column:
+    """The ILIKE pattern a search term stands for: '%' + term + '%'."""
+    return F.concat(F.lit("%"), term, F.lit("%"))
+
+
+def _like_tokens(pattern: F.Column) -> F.Column:
+    """Pattern tokens: a backslash with the character it makes literal, or one character."""
+    return F.regexp_extract_all(pattern, F.lit(r"(?s)\\.|."), 0)
 
+
+def _like_regex(term: F.Column) -> F.Column:
+    """Anchored Java regex equal to ILIKE '%' + term + '%': % any run, _ any one
+    character, a backslash makes the next character literal."""
     def piece(t):
         literal = F.when((F.char_length(t) == 2), F.substring(t, 2, 1)).otherwise(t)
         quoted = F.regexp_replace(literal, r"([\\\[\]{}()*+?.^$|])", r"\\$1")
         return F.when(t == "%", F.lit(".*")).when(t == "_", F.lit(".")).otherwise(quoted)
-    return F.concat(F.lit("(?isu)"), F.array_join(F.transform(tokens, piece), ""))
+    body = F.array_join(F.transform(_like_tokens(_like_pattern(term)), piece), "")
+    return F.concat(F.lit("(?isu)^"), body, F.lit(r"\z"))
 
 
 def _probe_gram(term: F.Column) -> F.Column:
-    """Lower-cased first (up to) three characters of the term's longest literal run."""
-    tokens = F.regexp_extract_all(term, F.lit(r"(?s)\\.|."), 0)
-    chars = F.transform(tokens, lambda t: F.when(F.char_length(t) == 2, F.substring(t, 2, 1))
+    """Lower-cased first (up to) three characters of the pattern's longest literal run."""
+    chars = F.transform(_like_tokens(_like_pattern(term)),
+                        lambda t: F.when(F.char_length(t) == 2, F.substring(t, 2, 1))
                         .when(t.isin("%", "_"), F.lit("\u0000")).otherwise(t))
     runs = F.split(F.array_join(chars, ""), "\u0000")
     longest = F.aggregate(runs, F.lit(""), lambda acc, r: F.when(F.char_length(r) > F.char_length(acc), r)
