@@ -74,6 +74,7 @@ def rejected_registrations(classified: DataFrame) -> DataFrame:
 # history is gathered in one place.
 
 MAX_PERIODS = 10_000
+CHECKPOINT_EVERY = 4
 
 
 def _changes(changes: DataFrame, customers: DataFrame) -> DataFrame:
@@ -101,19 +102,29 @@ def live_periods(ch: DataFrame) -> DataFrame:
         return c.groupBy("application_id").agg(F.min_by(F.struct("c_seq", "c_owner"), "c_seq").alias("s")).select(
             "application_id", F.col("s.c_seq").alias("start_seq"), F.col("s.c_owner").alias("owner"))
 
+    from pyspark import StorageLevel
+
     from railyard.session import ensure_checkpoints
 
     ensure_checkpoints(ch.sparkSession)
+
+    def keep(df: DataFrame, step: int) -> DataFrame:
+        # Every few steps the lineage is cut with a reliable checkpoint; in
+        # between, the small step tables are only persisted.
+        if step % CHECKPOINT_EVERY == CHECKPOINT_EVERY - 1:
+            return df.checkpoint()
+        return df.persist(StorageLevel.MEMORY_AND_DISK)
+
     periods = None
-    starts = first_create(None).checkpoint()
-    for _ in range(MAX_PERIODS):
+    starts = keep(first_create(None), 0)
+    for step in range(MAX_PERIODS):
         ends = (starts.join(deletes, "application_id")
                 .where((F.col("d_seq") > F.col("start_seq")) & (F.col("d_customer") == F.col("owner")))
                 .groupBy("application_id", "start_seq").agg(F.min("d_seq").alias("end_seq")))
-        found = starts.join(ends, ["application_id", "start_seq"], "left").checkpoint()
+        found = keep(starts.join(ends, ["application_id", "start_seq"], "left"), step)
         periods = found if periods is None else periods.unionByName(found)
         closed = found.where(F.col("end_seq").isNotNull()).select("application_id", F.col("end_seq").alias("_after"))
-        starts = first_create(closed).checkpoint()
+        starts = keep(first_create(closed), step)
         if starts.limit(1).count() == 0:
             return periods
     raise RuntimeError("an application has more live periods than MAX_PERIODS")
