@@ -58,7 +58,8 @@ def read_location_codes(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _file_name(df: DataFrame) -> F.Column:
-    return F.element_at(F.split(F.col("_metadata.file_path"), "/"), -1)
+    """The file's name without folders or a compression suffix (.gz, .bz2)."""
+    return F.regexp_replace(F.element_at(F.split(F.col("_metadata.file_path"), "/"), -1), r"\.(gz|bz2)$", "")
 
 
 def number_within_files(df: DataFrame, name: str) -> DataFrame:

@@ -85,3 +85,17 @@ def test_pipeline_from_archives(spark, archive_dir, tmp_path):
     got = {r.tiploc: (r.service_count, r.delay_average, r.delay_rank, r.delay_average_commute,
                       r.delay_rank_commute) for r in rail.station_analysis_build(spark, folder).collect()}
     assert got == golden.EXPECTED_ANALYSIS
+
+
+def test_gzipped_feed_files(spark, archive_dir, tmp_path):
+    import gzip
+    import shutil
+
+    folder = tmp_path / "gz"
+    folder.mkdir()
+    for f in os.listdir(f"{archive_dir}/feed"):
+        with open(f"{archive_dir}/feed/{f}", "rb") as src, gzip.open(folder / (f + ".gz"), "wb") as dst:
+            shutil.copyfileobj(src, dst)
+    feed = archives.read_feed_files(spark, f"{folder}/*.pport.gz")
+    got = sorted((r.file_name, r.message_no, r.message) for r in feed.collect())
+    assert got == sorted(golden.FEED)
