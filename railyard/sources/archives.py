@@ -57,7 +57,7 @@ def read_location_codes(spark: SparkSession, path: str) -> DataFrame:
         F.col("e.NLC").alias("nlc"), F.col("e.STANOX").alias("stanox"), F.col("e.NLCDESC").alias("description"))
 
 
-def _file_name(df: DataFrame) -> F.Column:
+def _file_name() -> F.Column:
     """The file's name without folders or a compression suffix (.gz, .bz2)."""
     return F.regexp_replace(F.element_at(F.split(F.col("_metadata.file_path"), "/"), -1), r"\.(gz|bz2)$", "")
 
@@ -85,7 +85,7 @@ def read_timetables(spark: SparkSession, paths: list[str] | str) -> DataFrame:
     its file."""
     raw = (spark.read.format("xml").schema(JOURNEY_ELEMENT).option("rowTag", "Journey")
            .option("ignoreNamespace", "true").option("ignoreSurroundingSpaces", "false").load(paths))
-    staged = raw.select("*", _file_name(raw).alias("file_name"),
+    staged = raw.select("*", _file_name().alias("file_name"),
                         F.col("_metadata.file_block_start").alias("_split"),
                         F.monotonically_increasing_id().alias("_row"))
     numbered = number_within_files(staged, "file_position")
@@ -105,7 +105,7 @@ def read_feed_files(spark: SparkSession, paths: list[str] | str) -> DataFrame:
     XML declaration up to the next, with the file name and the block's
     number within its file."""
     raw = spark.read.option("lineSep", DECLARATION).text(paths)
-    staged = raw.select(F.col("value"), _file_name(raw).alias("file_name"),
+    staged = raw.select(F.col("value"), _file_name().alias("file_name"),
                         F.col("_metadata.file_block_start").alias("_split"),
                         F.monotonically_increasing_id().alias("_row"))
     blocks = staged.where(F.length(F.regexp_replace("value", r"\s", "")) > 0)
