@@ -29,6 +29,8 @@ CARD = r"[0-9](?:[\x20-]?+[0-9])++"
 PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
 # A card number next to other digits, which the plain pattern takes for one long number.
 JOINED_CARD = r"(?<=[0-9][\x20-])[0-9]{13,19}+(?![0-9])|(?<![0-9])[0-9]{13,19}+(?=[\x20-][0-9])"
+# A phone number in brackets style with further digits after it.
+JOINED_PHONE = r"\+[0-9]{1,3}\x20?\([0-9]{2,4}\)\x20?[0-9]{3,4}-?[0-9]{3,4}(?=[\x20.-]+[0-9])"
 IBAN = r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]){11,30}(?![A-Za-z0-9])"
 NATIONAL_ID = r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])"
 
@@ -84,6 +86,7 @@ KINDS = (
     Kind("card", CARD, _card_ok, 0.7, "card|visa|master|amex|payment|pay"),
     Kind("phone", PHONE, _phone_ok, 0.7, "phone|tel|call|mobile|fax"),
     Kind("joined_card", JOINED_CARD, _card_ok, 0.7, "card|visa|master|amex|payment|pay"),
+    Kind("joined_phone", JOINED_PHONE, _phone_ok, 0.7, "phone|tel|call|mobile|fax"),
     Kind("iban", IBAN, _iban_ok, 0.6, "iban|account|bank|konto|compte|cuenta", MIN_SCORE),
     Kind("national_id", NATIONAL_ID, lambda v: F.lit(True), 0.4, r"\bssn\b|social security|national id|identity", MIN_SCORE),
 )
