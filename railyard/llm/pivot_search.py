@@ -90,11 +90,11 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, pivots: int = P
     rows = -(-queries.count() // BLOCK_QUERIES) or 1
     columns = -(-vectors.count() // BLOCK_CANDIDATES) or 1
 
-    def dealt(side: DataFrame, own: str, own_blocks: int, other: str, other_blocks: int, is_query: bool) -> DataFrame:
-        return side.select(
-            F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(own_blocks)).cast("int").alias(own),
-            F.explode(F.sequence(F.lit(0), F.lit(other_blocks - 1))).alias(other), "id", "v",
-        ).select("row", "column", F.lit(is_query).alias("is_query"), "id", "v")
+    def dealt(side: DataFrame, own: str, own_blocks: int, other: str, other_blocks: int) -> DataFrame:
+        # The block is fixed before the row is copied to the other side's blocks.
+        block = F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(own_blocks)).cast("int")
+        placed = side.withColumn(own, block)
+        return placed.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(other_blocks - 1))))
 
     def matrix(v: pd.Series) -> np.ndarray:
         return np.stack(v.to_numpy()).astype(np.float64)
@@ -122,8 +122,8 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, pivots: int = P
             }
         )
 
-    asked = dealt(queries, "row", rows, "column", columns, True).groupBy("row", "column")
-    held = dealt(vectors, "column", columns, "row", rows, False).groupBy("row", "column")
+    asked = dealt(queries, "row", rows, "column", columns).groupBy("row", "column")
+    held = dealt(vectors, "column", columns, "row", rows).groupBy("row", "column")
     found = asked.cogroup(held).applyInPandas(meet, schema)
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (
