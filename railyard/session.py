@@ -3,7 +3,10 @@ shared folders a job may write to."""
 
 from __future__ import annotations
 
+import shutil
 import tempfile
+from functools import lru_cache
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
@@ -66,3 +69,17 @@ def ensure_checkpoints(spark: SparkSession) -> str:
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(folder)
     return folder
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Send this package to the executors, once per application, for jobs whose
+    tasks run Python; it need not be installed there."""
+    _ship_package(spark.sparkContext.applicationId)
+
+
+@lru_cache(maxsize=8)
+def _ship_package(application_id: str) -> None:
+    package = Path(__file__).parent
+    archive = Path(tempfile.mkdtemp(prefix="railyard-package-")) / package.name
+    made = shutil.make_archive(str(archive), "zip", package.parent, package.name)
+    SparkSession.active().sparkContext.addPyFile(made)
