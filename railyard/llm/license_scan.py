@@ -17,6 +17,8 @@ from collections.abc import Iterator
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from railyard.session import ship_package
+
 # Notices by SPDX identifier, in the wording their publishers ask for or that
 # is common in texts.
 TEMPLATES = (
@@ -120,5 +122,6 @@ def scan_licenses(
                 ]
                 yield pa.RecordBatch.from_arrays([part.column(0), pa.array(rows, found_type)], names=[key, "licenses"])
 
+    ship_package(docs.sparkSession)
     kind = docs.schema[key].dataType.simpleString()
     return docs.select(key, text).mapInArrow(run, f"`{key}` {kind}, licenses array<struct<license:string,dice:double>>")

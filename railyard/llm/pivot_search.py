@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from railyard.llm.text import staged
+from railyard.session import ship_package
 
 PIVOTS = 24
 BLOCK_QUERIES = 1_000
@@ -122,6 +123,7 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, pivots: int = P
             }
         )
 
+    ship_package(vectors.sparkSession)
     asked = dealt(queries, "row", rows, "column", columns).groupBy("row", "column")
     held = dealt(vectors, "column", columns, "row", rows).groupBy("row", "column")
     found = asked.cogroup(held).applyInPandas(meet, schema)

@@ -41,6 +41,7 @@ from pyspark.sql import functions as F
 
 from railyard.llm.components import connected
 from railyard.llm.text import staged
+from railyard.session import ship_package
 
 WORDS = 5
 PERCENT = 75
@@ -131,6 +132,7 @@ def digests(docs: DataFrame, key: str = "doc_id", text: str = "text", sketches:
                 columns.append(pa.array([_signed(x) for x in lists], pa.list_(pa.int64())))
                 yield pa.RecordBatch.from_arrays(columns, names=["id", "n", "high", "low", *last])
 
+    ship_package(docs.sparkSession)
     kind = docs.schema[key].dataType.simpleString()
     tail = "bits long, blocks array<long>" if sketches else "shingles array<long>"
     return docs.select(key, text).mapInArrow(run, f"id {kind}, n int, high long, low long, {tail}")
@@ -213,3 +215,15 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     return found.select("id", *same).join(by_set, same, "left").select(
         F.col("id").alias(key), F.col("n").cast("long").alias("n_shingles"), F.coalesce("component_id", "id").alias("component_id")
     )
+
+
+def one_of_each_group(docs: DataFrame, text: str = "text") -> DataFrame:
+    """One row of every group of near duplicates, copies and repeated rows
+    included, and every row without words; columns as they are.
+
+    Rows are numbered and written first, so groups don't rest on ids that may
+    be null or repeat."""
+    rows = staged(docs.withColumn("__row", F.monotonically_increasing_id()), "numbered-documents")
+    groups = near_duplicates(rows, "__row", text)
+    kept = groups.where("__row = component_id").select("__row")
+    return rows.join(kept, "__row", "left_semi").select(docs.columns)

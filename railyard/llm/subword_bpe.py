@@ -29,6 +29,8 @@ import pyarrow as pa
 from pyspark import SparkFiles
 from pyspark.sql import DataFrame
 
+from railyard.session import ship_package
+
 SPACE = "▁"
 # A word: spaces and what follows up to the next space.
 WORDS = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
@@ -231,6 +233,7 @@ def encode_documents(docs: DataFrame, model_path: str, id_column: str = "doc_id"
 
 
 def _ship(docs: DataFrame, model_path: str) -> str:
+    ship_package(docs.sparkSession)
     docs.sparkSession.sparkContext.addFile(model_path)
     return os.path.basename(model_path)
 
