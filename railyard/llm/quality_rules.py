@@ -97,16 +97,15 @@ def measure(docs: DataFrame, text: str = "text", out: str = "quality") -> DataFr
     )
     n, repeat = q["n_words"], q["n_repeat_words"]
     share = lambda part, whole: F.coalesce(F.try_divide(part.cast("double"), whole), F.lit(0.0))
-    return step.withColumn(
-        out,
-        F.struct(
-            n.alias("n_words"), q["word_chars"].alias("word_chars"), q["n_symbols"].alias("n_symbols"),
-            q["n_dup_lines"].alias("n_dup_lines"), repeat.alias("n_repeat_words"),
-            ((n < MIN_WORDS) | (100 * repeat > MAX_REPEAT_PERCENT * n)).alias("base_failed"),
-            share(q["n_symbols"], n).alias("symbols_per_word"), share(q["word_chars"], n).alias("word_length"),
-            share(q["n_dup_lines"], q["n_lines"]).alias("dup_line_share"), share(repeat, n).alias("repeat_share"),
-        ),
+    result = F.struct(
+        n.alias("n_words"), q["word_chars"].alias("word_chars"), q["n_symbols"].alias("n_symbols"),
+        q["n_dup_lines"].alias("n_dup_lines"), repeat.alias("n_repeat_words"),
+        ((n < MIN_WORDS) | (100 * repeat > MAX_REPEAT_PERCENT * n)).alias("base_failed"),
+        share(q["n_symbols"], n).alias("symbols_per_word"), share(q["word_chars"], n).alias("word_length"),
+        share(q["n_dup_lines"], q["n_lines"]).alias("dup_line_share"), share(repeat, n).alias("repeat_share"),
     )
+    # Filters on a generator's output stay above it; below, they would repeat the whole measurement.
+    return step.withColumn(out, F.explode(F.array(result)))
 
 
 def limits(
