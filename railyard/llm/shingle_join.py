@@ -48,6 +48,8 @@ PERCENT = 75
 BLOCKS = 64
 # Sets of 2**FULL_BAND shingles and more are thinned out to that size or twice it.
 FULL_BAND = 7
+# 64-bit words in the sketch that decides which sets of a block are compared.
+WIDE = 8
 
 MIX = np.array([0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB], dtype=np.uint64)
 
@@ -100,9 +102,13 @@ def blocks(found: np.ndarray, band: int) -> np.ndarray:
     return _mixed(parity + (place[starts[filled]] + np.uint64(band * BLOCKS + 1)) * MIX[0])
 
 
-def parity_bits(found: np.ndarray) -> int:
-    """A 64-bit sketch with one bit per block, to rule out small sets."""
-    return int(np.bitwise_xor.reduce(np.uint64(1) << (found >> np.uint64(58)), initial=np.uint64(0)))
+def parity_bits(found: np.ndarray, words: int) -> np.ndarray:
+    """A sketch of 64 * words bits, each the parity of the shingles in its
+    place.  The Hamming distance of two sketches never exceeds the size of the
+    sets' symmetric difference."""
+    place = (found >> np.uint64(40)) % np.uint64(64 * words)
+    odd = (np.bincount(place.astype(np.int64), minlength=64 * words) & 1).astype(np.uint8)
+    return np.packbits(odd, bitorder="little").view(np.uint64)
 
 
 def _signed(values: np.ndarray) -> np.ndarray:
@@ -111,8 +117,9 @@ def _signed(values: np.ndarray) -> np.ndarray:
 
 def digests(docs: DataFrame, key: str = "doc_id", text: str = "text", sketches: bool = True) -> DataFrame:
     """Per row: id, n (size of its set), a 128-bit digest of the set (high,
-    low), and either its sketch (bits, blocks) or the set itself."""
-    last = ["bits", "blocks"] if sketches else ["shingles"]
+    low), and either its sketch (bits, blocks) or a wider one and the set
+    itself (wide, shingles)."""
+    last = ["bits", "blocks"] if sketches else ["wide", "shingles"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -125,16 +132,17 @@ def digests(docs: DataFrame, key: str = "doc_id", text: str = "text", sketches:
                     pa.array(_signed(np.array([_mixed(s).sum(dtype=np.uint64) for s in sets], np.uint64))),
                 ]
                 if sketches:
-                    columns.append(pa.array(_signed(np.array([parity_bits(s) for s in sets], np.uint64))))
+                    columns.append(pa.array(_signed(np.array([parity_bits(s, 1)[0] for s in sets], np.uint64))))
                     lists = [np.concatenate([blocks(s, b) for b in bands(len(s))]) if len(s) > 2 else s[:0] for s in sets]
                 else:
+                    columns.append(pa.array([_signed(parity_bits(s, WIDE)) for s in sets], pa.list_(pa.int64())))
                     lists = sets
                 columns.append(pa.array([_signed(x) for x in lists], pa.list_(pa.int64())))
                 yield pa.RecordBatch.from_arrays(columns, names=["id", "n", "high", "low", *last])
 
     ship_package(docs.sparkSession)
     kind = docs.schema[key].dataType.simpleString()
-    tail = "bits long, blocks array<long>" if sketches else "shingles array<long>"
+    tail = "bits long, blocks array<long>" if sketches else "wide array<long>, shingles array<long>"
     return docs.select(key, text).mapInArrow(run, f"id {kind}, n int, high long, low long, {tail}")
 
 
@@ -142,7 +150,11 @@ def _may_link(n: Column, bits: Column, other_n: Column, other_bits: Column) -> C
     """Whether sizes and parity bits allow a link: at the limit s, the
     symmetric difference is at most (1 - s) / (1 + s) of both sizes together."""
     sizes = (100 * n >= PERCENT * other_n) & (100 * other_n >= PERCENT * n)
-    return sizes & ((100 + PERCENT) * F.bit_count(bits.bitwiseXOR(other_bits)) <= (100 - PERCENT) * (n + other_n))
+    return sizes & _near(n, other_n, F.bit_count(bits.bitwiseXOR(other_bits)))
+
+
+def _near(n: Column, other_n: Column, distance: Column) -> Column:
+    return (100 + PERCENT) * distance <= (100 - PERCENT) * (n + other_n)
 
 
 def _groups(sets: DataFrame) -> DataFrame:
@@ -167,6 +179,20 @@ def _verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return joined.where(100 * both >= PERCENT * total).select("a", "b")
 
 
+def _open_blocks(groups: DataFrame, joined: DataFrame) -> DataFrame:
+    """Members of the blocks that hold several components: key, node, n, bits,
+    component, in_largest, and pick, a set of the block's largest component."""
+    now = groups.select("key", "node", "n", "bits").join(joined, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    pick = F.min(F.struct(F.xxhash64("key", "node").alias("order"), "node", "n", "bits")).alias("pick")
+    sizes = now.groupBy("key", "component").agg(F.count("*").alias("size"), pick)
+    largest = sizes.groupBy("key").agg(F.max(F.struct("size", "component", "pick")).alias("most"), F.count("*").alias("components"))
+    return staged(
+        now.join(largest.where("components > 1"), "key")
+        .select("key", "node", "n", "bits", "component", (F.col("component") == F.col("most.component")).alias("in_largest"), "most.pick"),
+        "open-blocks",
+    )
+
+
 def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """One row per input row: key, n_shingles, and component_id, the smallest
     key that its links reach."""
@@ -185,26 +211,33 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     )
     members = groups.select("node").distinct().join(sets.select("node", "id", *same), "node")
     texts = docs.join(members.select(F.col("id").alias(key)).distinct(), key, "left_semi")
-    shingled = digests(texts, key, text, sketches=False).join(members, ["id", *same]).select("node", "shingles")
+    shingled = digests(texts, key, text, sketches=False).join(members, ["id", *same]).select("node", "wide", "shingles")
     shingled = staged(shingled.dropDuplicates(["node"]), "shingles")
     links = staged(_verified(first, shingled), "first-links")
     joined = connected(links)
 
-    # Sets that share a block but are not connected yet.  At least one of two
-    # such sets is outside the block's largest component.
-    now = groups.select("key", "node", "n", "bits").join(joined, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    sizes = now.groupBy("key", "component").agg(F.count("*").alias("size"))
-    largest = sizes.groupBy("key").agg(F.max(F.struct("size", "component")).alias("most"), F.count("*").alias("components")).where("components > 1")
-    open_blocks = staged(
-        now.join(largest, "key").select("key", "node", "n", "bits", "component", (F.col("component") == F.col("most.component")).alias("in_largest")),
-        "open-blocks",
+    # Sets still apart from their block's largest component meet a member of it,
+    # another one for each block that they are in.
+    open_blocks = _open_blocks(groups, joined)
+    pick = F.col("pick")
+    second = (
+        open_blocks.where(~F.col("in_largest") & _may_link(F.col("n"), F.col("bits"), pick["n"], pick["bits"]))
+        .select(F.least("node", pick["node"]).alias("a"), F.greatest("node", pick["node"]).alias("b")).distinct()
     )
+    links = links.union(staged(_verified(second, shingled), "second-links"))
+    joined = connected(links)
+
+    # The few sets that share a block but are not connected yet meet each other.
+    # At least one of two such sets is outside the block's largest component.
+    open_blocks = _open_blocks(groups, joined).join(shingled.select("node", "wide"), "node")
     a, b = open_blocks.where("not in_largest").alias("a"), open_blocks.alias("b")
     apart = (F.col("a.component") != F.col("b.component")) & (F.col("b.in_largest") | (F.col("a.node") < F.col("b.node")))
+    distance = sum((F.bit_count(F.col("a.wide")[i].bitwiseXOR(F.col("b.wide")[i])) for i in range(WIDE)), F.lit(0))
+    near = _may_link(F.col("a.n"), F.col("a.bits"), F.col("b.n"), F.col("b.bits")) & _near(F.col("a.n"), F.col("b.n"), distance)
     rest = (
-        a.join(b, (F.col("a.key") == F.col("b.key")) & apart & _may_link(F.col("a.n"), F.col("a.bits"), F.col("b.n"), F.col("b.bits")))
+        a.join(b, (F.col("a.key") == F.col("b.key")) & apart & near)
         .select(F.least("a.node", "b.node").alias("a"), F.greatest("a.node", "b.node").alias("b")).distinct()
-        .join(first, ["a", "b"], "left_anti")
+        .join(first.union(second), ["a", "b"], "left_anti")
     )
     more = staged(_verified(rest, shingled), "further-links")
     joined = connected(links.union(more))
