@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame
 from railyard.session import ship_package
 
 TOKEN = re.compile(
-    r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|([^<]+|<)", re.S
+    r"<!--.*?(?:-->|\Z)|<(?:[!?]|/(?![a-zA-Z]))[^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|([^<]+|<(?![a-zA-Z/!?]))", re.S
 )
 ATTRIBUTE = re.compile(r"\b(class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 
@@ -85,8 +85,9 @@ def parse(page: str) -> tuple[Node, list[Node]]:
     at, end = 0, len(page)
     while at < end:
         token = TOKEN.match(page, at)
-        if token is None:  # an unfinished tag: the rest is no text
-            break
+        if token is None:  # a tag with a stray quote ends at the next >, an unfinished one at the page's end
+            at = page.find(">", at) + 1 or end
+            continue
         at = token.end()
         closing, tag, attributes, text = token.groups()
         if text is not None:
