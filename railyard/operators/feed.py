@@ -13,6 +13,8 @@ time, so the replay parallelises by key instead of running file by file."""
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -41,11 +43,37 @@ _XML_OPTIONS = {
     "ignoreSurroundingSpaces": "false",
 }
 
-# One document after an optional declaration: a root element closed by its own
-# end tag (or self-closed) with nothing but white space after it.
-_STRUCTURE = (r"(?s)^\s*(?:<\?xml.*?\?>)?\s*(?:<([A-Za-z_][-A-Za-z0-9_.:]*)(?:\s[^>]*)?>.*</\1\s*>"
-              r"|<[A-Za-z_][^>]*/>)\s*$")
-_REMOVED_VALUES = r"\satRemoved\s*=\s*(\"[^\"]*\"|'[^']*')"
+_COMMENTS = r"(?s)<!--.*?-->|<!\[CDATA\[.*?\]\]>"
+
+
+def _one_document(text: F.Column) -> F.Column:
+    """Whether a text without comments and CDATA is one root element, after an
+    optional declaration and before nothing but white space."""
+    root = F.regexp_extract(text, r"<([A-Za-z_][-A-Za-z0-9_.:]*)", 1)
+    body = F.rtrim(text, F.lit(" \t\r\n"))
+    end = F.concat(F.lit("</"), root, F.lit(">"))
+    # Nearly all blocks: the root's tags stand once, the end tag last.
+    start = F.concat(F.lit("<"), root)
+    again = F.instr(F.substring(body, F.instr(body, start) + 1, F.lit(1 << 30)), start) > 0
+    plain = (root != "") & F.endswith(body, end) & (F.instr(body, end) == F.length(body) - F.length(end) + 1) & ~again
+    # Else the depth of elements named like the root must return to 0 once, at the end.
+    tag = F.concat(F.lit("</?\\Q"), root, F.lit("\\E(?=[\\s/>])(?:[^>\"']|\"[^\"]*\"|'[^']*')*>"))
+    none = F.struct(F.lit(0).alias("depth"), F.lit(0).alias("ends"))
+
+    def step(s, t):
+        depth = s["depth"] + F.when(t.startswith("</"), -1).when(t.endswith("/>"), 0).otherwise(1)
+        return F.struct(depth.alias("depth"), (s["ends"] + F.when(depth == 0, 1).otherwise(0)).alias("ends"))
+
+    state = F.aggregate(F.regexp_extract_all(body, tag, F.lit(0)), none, step)
+    last = body.rlike(r"(?:</[^<>]*|/)>\z") & (F.regexp_extract(body, r"<(/?[^\s/<>]+)[^<>]*>\z", 1).isin(root, F.concat(F.lit("/"), root)))
+    return F.when(root == "", False).when(plain, True).otherwise(last & (state["depth"] == 0) & (state["ends"] == 1))
+
+
+def _removed_values() -> F.Column:
+    """Every atRemoved value of the parsed time elements."""
+    values = F.transform(_flat_locations(), lambda x: F.flatten(F.array_compact(F.array(
+        *[F.transform(x["loc"][k], lambda e: e["_atRemoved"]) for k in KINDS]))))
+    return F.flatten(values)
 
 
 def parse_blocks(messages: DataFrame) -> DataFrame:
@@ -56,16 +84,10 @@ def parse_blocks(messages: DataFrame) -> DataFrame:
     element, so a block is also malformed when anything but white space
     follows that element or a second declaration appears."""
     msg = F.col("message")
-    # Fast path: the root's own end tag closes the trimmed text; other shapes
-    # (a self-closed root, blanks inside the end tag) go through the full pattern.
-    root = F.regexp_extract(msg, r"<([A-Za-z_][-A-Za-z0-9_.:]*)", 1)
     trimmed = F.rtrim(msg, F.lit(" \t\r\n"))
-    closes = F.when((root != "") & F.endswith(trimmed, F.concat(F.lit("</"), root, F.lit(">"))), F.lit(True)) \
-        .otherwise(msg.rlike(_STRUCTURE))
-    second_declaration = F.expr("locate('<?xml', message, locate('<?xml', message) + 1) > 0")
-    removed = F.when(F.instr(msg, "atRemoved") > 0, F.transform(
-        F.regexp_extract_all(msg, F.lit(_REMOVED_VALUES), 1),
-        lambda v: F.regexp_replace(v, r"^[\"']|[\"']$", "")))
+    text = F.when(F.instr(msg, "<!") > 0, F.regexp_replace(msg, _COMMENTS, "")).otherwise(msg)
+    second_declaration = F.instr(F.substring(text, F.instr(text, "<?xml") + 1, F.lit(1 << 30)), "<?xml") > 0
+    removed = F.when(F.instr(msg, "atRemoved") > 0, _removed_values())
     doc = F.from_xml(msg, MESSAGE_SCHEMA, _XML_OPTIONS)
     # The parse is produced by a generator so that filters on the status are
     # not pushed below it, which would inline (and repeat) the XML parse.
@@ -73,9 +95,9 @@ def parse_blocks(messages: DataFrame) -> DataFrame:
                              F.inline(F.array(F.struct(doc.alias("doc")))))
     status = (
         F.when(F.length(trimmed) == 0, F.lit("blank")).when(msg.rlike(r"(?U)^\s*$"), F.lit("blank"))
-        .when(F.col("doc").isNull() | F.col("doc._corrupt_record").isNotNull() | ~closes
+        .when(F.col("doc").isNull() | F.col("doc._corrupt_record").isNotNull() | ~_one_document(text)
               | second_declaration, F.lit("malformed"))
-        .when(F.coalesce(F.exists(removed, lambda v: ~v.isin("true", "false")), F.lit(False)), F.lit("bad_boolean"))
+        .when(F.coalesce(F.exists(removed, lambda v: v.isNotNull() & ~v.isin("true", "false")), F.lit(False)), F.lit("bad_boolean"))
         .otherwise(F.lit("ok"))
     )
     return staged.select("file_name", "message_no", "message", "doc", status.alias("status"))
@@ -174,9 +196,15 @@ def replay_order() -> F.Column:
     return F.struct("file_name", "message_no", "location_index", "element_index")
 
 
-# Bits of the packed replay key: file rank, message number, location index,
-# element index (63 bits in all, so the key stays a positive long).
-_FILE_BITS, _MESSAGE_BITS, _LOCATION_BITS, _ELEMENT_BITS = 20, 28, 10, 5
+# The replay key is one whole number: (file rank, message number) times this,
+# plus (location index, element index).  Each pair is packed into 63 bits.
+_BLOCK = 1 << 63
+_MESSAGE_BITS, _ELEMENT_BITS = 40, 31
+
+
+def position_in_block() -> F.Column:
+    """location_index and element_index packed into one long, in their order."""
+    return F.shiftleft(F.col("location_index").cast("long"), _ELEMENT_BITS) + F.col("element_index").cast("long")
 
 
 def file_ranks(messages: DataFrame) -> DataFrame:
@@ -192,21 +220,14 @@ def file_ranks(messages: DataFrame) -> DataFrame:
 
 
 def with_replay_key(events: DataFrame, ranks: DataFrame) -> DataFrame:
-    """Adds replay_key, a long that orders events exactly as (file_name,
+    """Adds replay_key, a decimal that orders events exactly as (file_name,
     message_no, location_index, element_index) do.
 
-    A long key lets the latest-actual aggregation use hash aggregation
-    instead of sorting every event.  Values outside the bit budget fail the
-    job rather than mis-order it."""
-    j = events.join(ranks, "file_name")
-    fr, mn = F.col("file_rank"), F.col("message_no").cast("long")
-    li, ei = F.col("location_index").cast("long"), F.col("element_index").cast("long")
-    fits = ((fr < (1 << _FILE_BITS)) & (mn >= 0) & (mn < (1 << _MESSAGE_BITS))
-            & (li < (1 << _LOCATION_BITS)) & (ei < (1 << _ELEMENT_BITS)))
-    key = (F.shiftleft(fr, _MESSAGE_BITS + _LOCATION_BITS + _ELEMENT_BITS)
-           + F.shiftleft(mn, _LOCATION_BITS + _ELEMENT_BITS) + F.shiftleft(li, _ELEMENT_BITS) + ei)
-    return j.withColumn("replay_key", F.when(fits, key).otherwise(
-        F.raise_error(F.lit("feed position out of range for the replay key")))).drop("file_rank")
+    With a number as key, the latest-actual aggregation can use hash
+    aggregation instead of sorting every event."""
+    block = F.shiftleft("file_rank", _MESSAGE_BITS) + F.col("message_no").cast("long")
+    key = block.cast("decimal(19,0)") * F.lit(Decimal(_BLOCK)) + position_in_block().cast("decimal(19,0)")
+    return events.join(ranks, "file_name").withColumn("replay_key", key.cast("decimal(38,0)")).drop("file_rank")
 
 
 def latest_actuals(events: DataFrame, ranks: DataFrame | None = None) -> DataFrame:
@@ -227,10 +248,11 @@ def latest_actuals(events: DataFrame, ranks: DataFrame | None = None) -> DataFra
     keyed = with_replay_key(acting.drop("replay_key") if "replay_key" in acting.columns else acting, ranks)
     best = keyed.groupBy("journey_id", "tiploc", "kind").agg(
         F.max_by("actual", "replay_key").alias("actual"), F.max("replay_key").alias("k"))
+    block = F.expr(f"k div {_BLOCK}BD")
     decoded = best.select(
         "journey_id", "tiploc", "kind", F.col("actual").cast("int").alias("actual"),
-        F.shiftright("k", _MESSAGE_BITS + _LOCATION_BITS + _ELEMENT_BITS).alias("file_rank"),
-        F.shiftright("k", _LOCATION_BITS + _ELEMENT_BITS).bitwiseAND((1 << _MESSAGE_BITS) - 1).alias("message_no"))
+        F.shiftright(block, _MESSAGE_BITS).alias("file_rank"),
+        block.bitwiseAND((1 << _MESSAGE_BITS) - 1).alias("message_no"))
     return decoded.join(ranks, "file_rank").select("journey_id", "tiploc", "kind", "actual", "file_name",
                                                    "message_no")
 

@@ -4,6 +4,8 @@ behind a read-only gate."""
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -90,7 +92,8 @@ def write_json_lines(df: DataFrame, path: str) -> None:
 def search_terms(requests: DataFrame) -> DataFrame:
     """Distinct trimmed search terms of '/station' requests ('' without a search parameter)."""
     r = requests.where(F.col("path") == "/station").select("query")
-    pairs = F.split(F.coalesce(F.col("query"), F.lit("")), "&")
+    # A pair with a percent sign that two hex digits don't follow counts as absent.
+    pairs = F.filter(F.split(F.coalesce(F.col("query"), F.lit("")), "&"), lambda p: ~p.rlike("%(?![0-9A-Fa-f]{2})"))
     decoded = F.transform(pairs, lambda p: F.struct(
         F.try_url_decode(F.substring_index(p, "=", 1)).alias("k"),
         F.try_url_decode(F.regexp_extract(p, r"^[^=]*=(.*)$", 1)).alias("v")))
@@ -230,16 +233,28 @@ def sql_audit(query_log: DataFrame) -> DataFrame:
         "query_id", "cleaned_sql", F.col("reason").isNull().alias("allowed"), "reason")
 
 
+def foreign_relations(spark: SparkSession, sql: str) -> set[str]:
+    """Relations that a statement reads, subqueries and joins included, other
+    than the published tables and its own common table expressions."""
+    plan = spark._jsparkSession.sessionState().sqlParser().parsePlan(sql).toString()
+    named = {n.lower() for n in re.findall(r"UnresolvedRelation \[(.*?)\], ", plan)}
+    own = {n.strip().lower() for names in re.findall(r"CTE \[(.*?)\]", plan) for n in names.split(",")}
+    return named - own - set(PUBLISHED_TABLES)
+
+
 def adhoc_query(spark: SparkSession, sql: str, stations: DataFrame, analysis: DataFrame,
                 limit: int = ADHOC_LIMIT) -> DataFrame:
     """Run a read-only SELECT over the published tables, at most `limit` rows.
 
-    The statement must pass the same gate as sql_audit; views are named after
-    the published tables."""
+    The statement must pass the same gate as sql_audit, and its parsed plan may
+    name no other relation; views are named after the published tables."""
     checked = spark.createDataFrame([(sql,)], "sql string").select(
         cleaned_sql(F.col("sql")).alias("c")).select("c", gate_reason(F.col("c")).alias("r")).first()
     if checked.r is not None:
         raise ValueError(f"statement rejected by the read-only gate: {checked.r}")
+    foreign = foreign_relations(spark, checked.c)
+    if foreign:
+        raise ValueError(f"statement reads relations that are not published: {', '.join(sorted(foreign))}")
     stations.createOrReplaceTempView("stations")
     analysis.createOrReplaceTempView("stations_analysis")
     return spark.sql(checked.c).limit(limit)

@@ -32,8 +32,8 @@ JOURNEY_BOOLEANS = ("is_passenger_svc", "deleted", "is_charter")
 
 # Bit layout of stop ids: days since 2000-01-01 (15 bits), position in the
 # daily file (32 bits), stop kind (3 bits), index within its list (12 bits).
-_EPOCH = "2000-01-01"
-_POSITION_BITS, _KIND_BITS, _INDEX_BITS = 32, 3, 12
+_EPOCH = "1970-01-01"
+_POSITION_BITS, _KIND_BITS, _INDEX_BITS = 24, 3, 20
 
 
 def _tagged_elements() -> F.Column:
@@ -145,7 +145,7 @@ def _stop_id() -> F.Column:
            + F.shiftleft(pos, _KIND_BITS + _INDEX_BITS)
            + F.shiftleft(F.col("s.kind_no").cast("long"), _INDEX_BITS)
            + F.col("s.list_index").cast("long"))
-    fits = ((days >= 0) & (days < (1 << 15)) & (pos >= 0) & (pos < (1 << _POSITION_BITS))
+    fits = ((days >= 0) & (days < (1 << 16)) & (pos >= 0) & (pos < (1 << _POSITION_BITS))
             & (F.col("s.list_index") < (1 << _INDEX_BITS)))
     return F.when(fits, raw).otherwise(F.raise_error(F.lit("timetable position out of range for stop ids")))
 

@@ -7,6 +7,8 @@ and return what they wrote, read back from storage."""
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -123,9 +125,10 @@ def timetable_journeys_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def timetable_stops_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Planned stops, replacing the stored planned stops of every loaded service date."""
     job = Job.open(spark, data_dir)
-    planned = planned_stops_frame(job)
-    store.replace_partitions(planned, job.store, "planned_stops", ["service_date"])
-    return store.read_table(spark, job.store, "planned_stops").select(*[f.name for f in STOPS.fields])
+    loaded = _timetable_dates(read_raw(spark, data_dir, "timetable_journeys"))
+    store.replace_partitions(planned_stops_frame(job), job.store, "planned_stops", "service_date", loaded)
+    stops = store.read_table(spark, job.store, "planned_stops", STOPS).select(*STOPS.fieldNames())
+    return stops.where(F.col("service_date").isin(loaded)) if loaded else stops.limit(0)
 
 
 def timetable_flat_stops(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -186,7 +189,8 @@ def merge_timetable_date(job: Job, raw: DataFrame, st: DataFrame, day: str) -> N
     kept = timetable.kept_rows(today)
     merged = timetable.merge_journeys(daily_journeys(job), timetable.upsert_journeys(kept))
     store.write_table(merged, job.store, "daily_journeys")
-    store.replace_partitions(timetable.planned_stops(kept, st), job.store, "daily_stops", ["service_date"])
+    loaded = [date.fromisoformat(str(day))]
+    store.replace_partitions(timetable.planned_stops(kept, st), job.store, "daily_stops", "service_date", loaded)
 
 
 def feed_locations(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -59,8 +59,8 @@ elements as (
     from (select rid, ssd, file_date, file_position, unnest(opdt_stops) as s, unnest(range(len(opdt_stops))) as i from kept)
 ),
 planned as (
-    select ((cast(date_diff('day', date '2000-01-01', file_date) as bigint) << 47)
-            + (cast(file_position as bigint) << 15) + (cast(kind_no as bigint) << 12) + cast(list_index as bigint)) as id,
+    select ((cast(date_diff('day', date '1970-01-01', file_date) as bigint) << 47)
+            + (cast(file_position as bigint) << 23) + (cast(kind_no as bigint) << 20) + cast(list_index as bigint)) as id,
            rid as journey_id, stop_type, s.tpl as station_tiploc,
            case when stop_type in ('OR', 'IP', 'DT', 'OPOR', 'OPIP', 'OPDT') then case when regexp_full_match(s.wta, '\d{1,2}:\d{2}(:\d{2})?') then cast(split_part(s.wta, ':', 1) as int) * 3600 + cast(split_part(s.wta, ':', 2) as int) * 60 + coalesce(cast(nullif(split_part(s.wta, ':', 3), '') as int), 0) end end as working_arrival,
            case when stop_type in ('OR', 'IP', 'DT', 'OPOR', 'OPIP', 'OPDT') then case when regexp_full_match(s.wtd, '\d{1,2}:\d{2}(:\d{2})?') then cast(split_part(s.wtd, ':', 1) as int) * 3600 + cast(split_part(s.wtd, ':', 2) as int) * 60 + coalesce(cast(nullif(split_part(s.wtd, ':', 3), '') as int), 0) end end as working_departure,

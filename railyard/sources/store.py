@@ -90,14 +90,21 @@ def write_table(df: DataFrame, store: str, name: str, partition_by: list[str] |
     return path
 
 
-def replace_partitions(df: DataFrame, store: str, name: str, partition_by: list[str]) -> str:
-    """Replace only the partitions present in df, keeping the others.
+def replace_partitions(df: DataFrame, store: str, name: str, partition: str, loaded: list) -> str:
+    """Replace the partitions of the loaded values, keeping the others.
 
-    The caller guarantees df does not read the partitions it replaces."""
+    A loaded value without rows in df loses its stored rows: then, which is
+    rare, the whole table is written anew.  The caller guarantees that df does
+    not read the stored table."""
     spark = df.sparkSession
     path = current_version(spark, store, name)
     if path is None:
-        return write_table(df, store, name, partition_by)
+        return write_table(df, store, name, [partition])
+    partition_by = [partition]
+    stored = spark.read.schema(df.schema).parquet(path)
+    held = {r[0] for r in stored.where(stored[partition].isin(loaded)).select(partition).distinct().collect()} if loaded else set()
+    if held - {r[0] for r in df.select(partition).distinct().collect()}:
+        return write_table(stored.where(~stored[partition].isin(loaded)).unionByName(df), store, name, partition_by)
     (df.hint("rebalance", *partition_by).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*partition_by).parquet(path))
     return path

@@ -59,11 +59,7 @@ def _contributions(blocks: DataFrame, stop_keys: DataFrame, late_days: int) -> D
     ev = feed.time_events(blocks, late_days=late_days, dedupe=False).where(
         F.col("action").isin("set", "retract"))
     # (location, element) packed into one long so the per-block winner is a hash aggregation.
-    loc, elem = F.col("location_index").cast("long"), F.col("element_index").cast("long")
-    fits = (loc < (1 << feed._LOCATION_BITS)) & (elem < (1 << feed._ELEMENT_BITS))
-    key = F.when(fits, F.shiftleft(loc, feed._ELEMENT_BITS) + elem).otherwise(
-        F.raise_error(F.lit("feed position out of range for the replay key")))
-    last = ev.withColumn("_k", key).groupBy("journey_id", "tiploc", "kind", "file_name", "message_no").agg(
+    last = ev.withColumn("_k", feed.position_in_block()).groupBy("journey_id", "tiploc", "kind", "file_name", "message_no").agg(
         F.max_by("actual", "_k").alias("actual"), F.max("_k").alias("_k"))
     last = last.select("journey_id", "tiploc", "kind", "file_name", "message_no",
                        F.shiftright("_k", feed._ELEMENT_BITS).cast("int").alias("location_index"),

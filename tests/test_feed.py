@@ -161,3 +161,29 @@ def test_unmatched_events_count_repeated_blocks_once(spark, odd):
             want[k] = want.get(k, 0) + 1
     got = {(r.journey_id, r.tiploc): r.events for r in rail.unmatched_feed_events(spark, odd).collect()}
     assert got == want
+
+
+def _status(spark, *messages):
+    rows = [("2026-01-03-08.pport", i, m) for i, m in enumerate(messages)]
+    blocks = feed.parse_blocks(spark.createDataFrame(rows, "file_name string, message_no long, message string"))
+    return [r["status"] for r in blocks.orderBy("message_no").collect()]
+
+
+def test_one_document_per_block(spark):
+    """Made-up blocks: comments and CDATA are no structure, a second root is."""
+    one = f'<Pport {NS}><uR/></Pport>'
+    good = [one + "<!-- end -->", DECL + "<!-- <a> -->" + one,
+            DECL + f'<Pport {NS}><uR><OW><Msg><![CDATA[<?xml <b>]]> atRemoved="yes"</Msg></OW></uR></Pport>',
+            DECL + f'<Pport {NS}/>', DECL + f'<Pport {NS}><Pport a=">"><uR/></Pport></Pport>']
+    assert _status(spark, *good) == ["ok"] * len(good)
+    assert _status(spark, one + one, DECL + one + "<x/>", f"<Pport {NS}/>" + one) == ["malformed"] * 3
+
+
+def test_large_blocks_replay_in_order(spark):
+    """A made-up block of 5,000 locations at one station: the last one wins."""
+    at = lambda i: f'<fc:Location tpl="AAA"><fc:arr at="{i // 3600:02}:{i // 60 % 60:02}:{i % 60:02}"/></fc:Location>'
+    block = DECL + f'<Pport {NS}><uR><TS rid="J1" ssd="2026-01-03">{"".join(map(at, range(5000)))}</TS></uR></Pport>'
+    frame = spark.createDataFrame([("2026-01-03-08.pport", 7, block)], "file_name string, message_no long, message string")
+    events = feed.time_events(feed.parse_blocks(frame))
+    found = feed.latest_actuals(events, feed.file_ranks(frame)).collect()
+    assert [(r["actual"], r["file_name"], r["message_no"]) for r in found] == [(4999, "2026-01-03-08.pport", 7)]
