@@ -9,33 +9,27 @@ from railyard.llm.text import staged
 
 
 def connected(links: DataFrame) -> DataFrame:
-    """node and component, the smallest node it is linked to directly or not,
-    for every node that has a link (columns a and b).
+    """node and component, a node that stands for all it is linked to directly
+    or not, for every node that has a link (columns a and b).
 
-    Each round links all larger neighbours of a node, and then all smaller ones,
-    to the smallest neighbour, until every node is linked to its component's
-    smallest node alone.  The number of rounds grows with the logarithm of the
-    longest chain.  Nodes are grouped by partial minima, so a node with very
+    Each round merges every node into its smallest neighbour and keeps only the
+    links between different merged nodes, so a star takes one round and the
+    links left shrink by a constant share, as long as node numbers don't follow
+    the links.  Smallest neighbours are partial minima, so a node with very
     many links is spread over the tasks."""
-    edges = staged(links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "links")
-    before = None
+    edges = links.where("a <> b").select("a", "b")
+    labels = None
     while True:
-        # Large star: neighbours above a node move to its smallest neighbour.
         both = edges.union(edges.select("b", "a"))
-        least = both.groupBy("a").agg(F.min("b").alias("least")).withColumn("least", F.least("a", "least"))
-        large = both.join(least, "a").where("b > a").select(F.col("b").alias("a"), F.col("least").alias("b")).distinct()
-        # Small star: a node and its smaller neighbours move to the smallest.
-        least = large.groupBy("a").agg(F.min("b").alias("least"))
-        small = large.join(least, "a")
-        edges = staged(
-            small.select("a", F.col("least").alias("b"))
-            .union(small.where("b <> least").select(F.col("b").alias("a"), F.col("least").alias("b"))).distinct(),
-            "links",
-        )
-        state = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(20,0)"))).first()
-        if state == before:
-            break
-        before = state
-    return edges.select(F.col("a").alias("node"), F.col("b").alias("component")).union(
-        edges.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct()
-    )
+        parents = staged(both.groupBy("a").agg(F.min("b").alias("b")).select(F.col("a").alias("node"), F.least("a", "b").alias("parent")), "parents")
+        if labels is None:
+            labels = parents
+        else:
+            further = parents.select(F.col("node").alias("component"), F.col("parent").alias("further"))
+            labels = labels.join(further, "component", "left").select("node", F.coalesce("further", "component").alias("component"))
+        labels = labels.withColumnRenamed("parent", "component")
+        a, b = (parents.select(F.col("node").alias(end), F.col("parent").alias(f"{end}_parent")) for end in "ab")
+        merged = edges.join(a, "a").join(b, "b").where("a_parent <> b_parent")
+        edges = staged(merged.select(F.least("a_parent", "b_parent").alias("a"), F.greatest("a_parent", "b_parent").alias("b")).distinct(), "links")
+        if edges.isEmpty():
+            return labels

@@ -20,9 +20,10 @@ average and miss each other with a probability of about 1e-9; that falls
 quickly with higher similarity.
 
 Copies count as one set throughout.  Within a block's group, every set is first
-compared with the group's first one; only sets that are still unconnected after
-that are compared with each other.  A large group of near copies therefore
-costs about one comparison per member and block, not one per pair.
+compared with the group's first one and the one before it; only sets that are
+still unconnected after that are compared with each other.  A large group of
+near copies therefore costs about two comparisons per member and block, not one
+per pair.
 
 Defined cases: A-Z are lower-cased; a text with fewer than five words has one
 shingle, the whole sequence; null, empty and white-space texts have an empty
@@ -158,38 +159,45 @@ def _near(n: Column, other_n: Column, distance: Column) -> Column:
 
 
 def _groups(sets: DataFrame) -> DataFrame:
-    """Members of every block shared by two sets or more, with the block's
-    first set: key, node, n, bits, lead.  One sorted pass, nothing gathered."""
+    """Members of every block shared by two sets or more: key, node, n, bits,
+    and those of the block's first set and the one before that may link with
+    it (near).  One sorted pass, nothing gathered."""
     own = F.struct("node", "n", "bits")
     order = Window.partitionBy("key").orderBy("node")
-    shared = F.lag("node").over(order).isNotNull() | F.lead("node").over(order).isNotNull()
+    first, before = F.col("first"), F.col("before")
+
+    def near(other: Column) -> Column:
+        return F.when(_may_link(F.col("n"), F.col("bits"), other["n"], other["bits"]), other["node"])
+
     return (
         sets.select("node", "n", "bits", F.explode("blocks").alias("key"))
-        .withColumns({"lead": F.first(own).over(order.rowsBetween(Window.unboundedPreceding, 0)), "shared": shared})
-        .where("shared").drop("shared")
+        .withColumns({
+            "first": F.first(own).over(order.rowsBetween(Window.unboundedPreceding, 0)),
+            "before": F.lag(own).over(order),
+            "after": F.lead("node").over(order),
+        })
+        .where("before is not null or after is not null")
+        .select("key", "node", "n", "bits", F.when(before.isNotNull(), F.array_compact(F.array_distinct(F.array(near(first), near(before))))).alias("near"))
     )
 
 
 def _verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """The pairs (a, b) whose sets reach the limit."""
+    """The pairs (a, b) whose sets reach the limit, with all their columns."""
     side = lambda name: sets.select(F.col("node").alias(name), F.col("shingles").alias(f"{name}_set"))
     joined = pairs.join(side("a"), "a").join(side("b"), "b")
     both = F.size(F.array_intersect("a_set", "b_set"))
     total = F.size("a_set") + F.size("b_set") - both
-    return joined.where(100 * both >= PERCENT * total).select("a", "b")
+    return joined.where(100 * both >= PERCENT * total).select(pairs.columns)
 
 
 def _open_blocks(groups: DataFrame, joined: DataFrame) -> DataFrame:
     """Members of the blocks that hold several components: key, node, n, bits,
-    component, in_largest, and pick, a set of the block's largest component."""
+    component, and in_largest, whether that is the block's largest."""
     now = groups.select("key", "node", "n", "bits").join(joined, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    pick = F.min(F.struct(F.xxhash64("key", "node").alias("order"), "node", "n", "bits")).alias("pick")
-    sizes = now.groupBy("key", "component").agg(F.count("*").alias("size"), pick)
-    largest = sizes.groupBy("key").agg(F.max(F.struct("size", "component", "pick")).alias("most"), F.count("*").alias("components"))
-    return staged(
-        now.join(largest.where("components > 1"), "key")
-        .select("key", "node", "n", "bits", "component", (F.col("component") == F.col("most.component")).alias("in_largest"), "most.pick"),
-        "open-blocks",
+    sizes = now.groupBy("key", "component").agg(F.count("*").alias("size"))
+    largest = sizes.groupBy("key").agg(F.max_by("component", "size").alias("largest"), F.count("*").alias("components"))
+    return now.join(largest.where("components > 1"), "key").select(
+        "key", "node", "n", "bits", "component", (F.col("component") == F.col("largest")).alias("in_largest")
     )
 
 
@@ -204,45 +212,30 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
         "distinct-sets",
     )
     groups = staged(_groups(sets), "shared-blocks")
-    lead = F.col("lead")
-    first = (
-        groups.where((F.col("node") != lead["node"]) & _may_link(F.col("n"), F.col("bits"), lead["n"], lead["bits"]))
-        .select(lead["node"].alias("a"), F.col("node").alias("b")).distinct()
-    )
     members = groups.select("node").distinct().join(sets.select("node", "id", *same), "node")
     texts = docs.join(members.select(F.col("id").alias(key)).distinct(), key, "left_semi")
     shingled = digests(texts, key, text, sketches=False).join(members, ["id", *same]).select("node", "wide", "shingles")
     shingled = staged(shingled.dropDuplicates(["node"]), "shingles")
-    links = staged(_verified(first, shingled), "first-links")
-    joined = connected(links)
-
-    # Sets still apart from their block's largest component meet a member of it,
-    # another one for each block that they are in.
-    open_blocks = _open_blocks(groups, joined)
-    pick = F.col("pick")
-    second = (
-        open_blocks.where(~F.col("in_largest") & _may_link(F.col("n"), F.col("bits"), pick["n"], pick["bits"]))
-        .select(F.least("node", pick["node"]).alias("a"), F.greatest("node", pick["node"]).alias("b")).distinct()
-    )
-    links = links.union(staged(_verified(second, shingled), "second-links"))
-    joined = connected(links)
 
-    # The few sets that share a block but are not connected yet meet each other.
-    # At least one of two such sets is outside the block's largest component.
-    open_blocks = _open_blocks(groups, joined).join(shingled.select("node", "wide"), "node")
+    # Every set meets the first one of each of its blocks and the one before it.
+    first = groups.select(F.explode("near").alias("a"), F.col("node").alias("b")).distinct()
+    joined = staged(connected(staged(_verified(first, shingled), "first-links")), "first-groups")
+
+    # Sets that share a block but are not connected yet meet each other.  At
+    # least one of two such sets is outside the block's largest component.
+    open_blocks = staged(_open_blocks(groups, joined).join(shingled.select("node", "wide"), "node"), "open-blocks")
     a, b = open_blocks.where("not in_largest").alias("a"), open_blocks.alias("b")
     apart = (F.col("a.component") != F.col("b.component")) & (F.col("b.in_largest") | (F.col("a.node") < F.col("b.node")))
     distance = sum((F.bit_count(F.col("a.wide")[i].bitwiseXOR(F.col("b.wide")[i])) for i in range(WIDE)), F.lit(0))
     near = _may_link(F.col("a.n"), F.col("a.bits"), F.col("b.n"), F.col("b.bits")) & _near(F.col("a.n"), F.col("b.n"), distance)
-    rest = (
-        a.join(b, (F.col("a.key") == F.col("b.key")) & apart & near)
-        .select(F.least("a.node", "b.node").alias("a"), F.greatest("a.node", "b.node").alias("b")).distinct()
-        .join(first.union(second), ["a", "b"], "left_anti")
+    rest = a.join(b, (F.col("a.key") == F.col("b.key")) & apart & near).select(
+        F.col("a.node").alias("a"), F.col("b.node").alias("b"), F.col("a.component").alias("a_part"), F.col("b.component").alias("b_part")
     )
-    more = staged(_verified(rest, shingled), "further-links")
-    joined = connected(links.union(more))
+    more = _verified(rest.distinct(), shingled).select(F.least("a_part", "b_part").alias("a"), F.greatest("a_part", "b_part").alias("b"))
+    merged = connected(staged(more.distinct(), "further-links")).select(F.col("node").alias("component"), F.col("component").alias("whole"))
 
     named = sets.select("node", "id", *same).join(joined, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    named = named.join(merged, "component", "left").withColumn("component", F.coalesce("whole", "component"))
     names = named.groupBy("component").agg(F.min("id").alias("component_id"))
     by_set = named.join(names, "component").select(*same, "component_id")
     return found.select("id", *same).join(by_set, same, "left").select(
