@@ -20,8 +20,9 @@ average and miss each other with a probability of about 1e-9; that falls
 quickly with higher similarity.
 
 Copies count as one set throughout.  Within a block's group, every set is first
-compared with the group's first one and the one before it; only sets that are
-still unconnected after that are compared with each other.  A large group of
+compared with the group's first one and the one before it, and then, if it is
+still apart, with one of the group's largest component; only sets that remain
+unconnected after that are compared with each other.  A large group of
 near copies therefore costs about two comparisons per member and block, not one
 per pair.
 
@@ -50,7 +51,7 @@ BLOCKS = 64
 # Sets of 2**FULL_BAND shingles and more are thinned out to that size or twice it.
 FULL_BAND = 7
 # 64-bit words in the sketch that decides which sets of a block are compared.
-WIDE = 8
+WIDE = 16
 
 MIX = np.array([0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB], dtype=np.uint64)
 
@@ -190,17 +191,29 @@ def _verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return joined.where(100 * both >= PERCENT * total).select(pairs.columns)
 
 
-def _open_blocks(groups: DataFrame, joined: DataFrame) -> DataFrame:
+def _open_blocks(groups: DataFrame, labels: DataFrame) -> DataFrame:
     """Members of the blocks that hold several components: key, node, n, bits,
-    component, and in_largest, whether that is the block's largest."""
-    now = groups.select("key", "node", "n", "bits").join(joined, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    sizes = now.groupBy("key", "component").agg(F.count("*").alias("size"))
-    largest = sizes.groupBy("key").agg(F.max_by("component", "size").alias("largest"), F.count("*").alias("components"))
-    return now.join(largest.where("components > 1"), "key").select(
-        "key", "node", "n", "bits", "component", (F.col("component") == F.col("largest")).alias("in_largest")
+    component, in_largest, and pick, a set of the block's largest component,
+    another one for each block."""
+    now = groups.select("key", "node", "n", "bits").join(labels, "node")
+    pick = F.min(F.struct(F.xxhash64("key", "node").alias("order"), "node", "n", "bits", "component")).alias("pick")
+    sizes = now.groupBy("key", "component").agg(F.count("*").alias("size"), pick)
+    largest = sizes.groupBy("key").agg(F.max(F.struct("size", "component", "pick"))["pick"].alias("pick"), F.count("*").alias("components"))
+    return staged(
+        now.join(largest.where("components > 1"), "key")
+        .select("key", "node", "n", "bits", "component", (F.col("component") == F.col("pick.component")).alias("in_largest"), "pick"),
+        "open-blocks",
     )
 
 
+def _merged(labels: DataFrame, pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """The component of every node once those of linked pairs are one (a, b,
+    and their components a_part, b_part)."""
+    links = _verified(pairs.distinct(), sets).select(F.col("a_part").alias("a"), F.col("b_part").alias("b")).distinct()
+    whole = connected(staged(links, "further-links")).select(F.col("node").alias("component"), F.col("component").alias("whole"))
+    return staged(labels.join(whole, "component", "left").select("node", F.coalesce("whole", "component").alias("component")), "components")
+
+
 def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """One row per input row: key, n_shingles, and component_id, the smallest
     key that its links reach."""
@@ -219,11 +232,21 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
 
     # Every set meets the first one of each of its blocks and the one before it.
     first = groups.select(F.explode("near").alias("a"), F.col("node").alias("b")).distinct()
-    joined = staged(connected(staged(_verified(first, shingled), "first-links")), "first-groups")
+    joined = connected(staged(_verified(first, shingled), "first-links"))
+    labels = staged(sets.select("node").join(joined, "node", "left").select("node", F.coalesce("component", "node").alias("component")), "components")
+
+    # Sets still apart from their block's largest component meet one of its sets
+    # in every block that they are in.
+    open_blocks = _open_blocks(groups, labels)
+    pick = F.col("pick")
+    second = open_blocks.where(~F.col("in_largest") & _may_link(F.col("n"), F.col("bits"), pick["n"], pick["bits"])).select(
+        F.col("node").alias("a"), pick["node"].alias("b"), F.col("component").alias("a_part"), pick["component"].alias("b_part")
+    )
+    labels = _merged(labels, second, shingled)
 
-    # Sets that share a block but are not connected yet meet each other.  At
-    # least one of two such sets is outside the block's largest component.
-    open_blocks = staged(_open_blocks(groups, joined).join(shingled.select("node", "wide"), "node"), "open-blocks")
+    # The few sets that share a block but are not connected yet meet each other.
+    # At least one of two such sets is outside the block's largest component.
+    open_blocks = _open_blocks(open_blocks, labels).join(shingled.select("node", "wide"), "node")
     a, b = open_blocks.where("not in_largest").alias("a"), open_blocks.alias("b")
     apart = (F.col("a.component") != F.col("b.component")) & (F.col("b.in_largest") | (F.col("a.node") < F.col("b.node")))
     distance = sum((F.bit_count(F.col("a.wide")[i].bitwiseXOR(F.col("b.wide")[i])) for i in range(WIDE)), F.lit(0))
@@ -231,11 +254,9 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     rest = a.join(b, (F.col("a.key") == F.col("b.key")) & apart & near).select(
         F.col("a.node").alias("a"), F.col("b.node").alias("b"), F.col("a.component").alias("a_part"), F.col("b.component").alias("b_part")
     )
-    more = _verified(rest.distinct(), shingled).select(F.least("a_part", "b_part").alias("a"), F.greatest("a_part", "b_part").alias("b"))
-    merged = connected(staged(more.distinct(), "further-links")).select(F.col("node").alias("component"), F.col("component").alias("whole"))
+    labels = _merged(labels, staged(rest, "open-pairs"), shingled)
 
-    named = sets.select("node", "id", *same).join(joined, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    named = named.join(merged, "component", "left").withColumn("component", F.coalesce("whole", "component"))
+    named = sets.select("node", "id", *same).join(labels, "node")
     names = named.groupBy("component").agg(F.min("id").alias("component_id"))
     by_set = named.join(names, "component").select(*same, "component_id")
     return found.select("id", *same).join(by_set, same, "left").select(
