@@ -44,7 +44,9 @@ def classify_registrations(customers: DataFrame, registrations: DataFrame) -> Da
     r = r.withColumn("_valid", ~invalid)
     stored = customers.select(F.col("email").alias("_stored")).distinct()
     r = r.join(stored, r.email_n == stored._stored, "left")
-    w = Window.partitionBy("email_n").orderBy("seq")
+    # Invalid sign-ups can't be an email's first valid one, so each stands alone;
+    # the many without an email then don't gather in one task.
+    w = Window.partitionBy("email_n", F.when(~F.col("_valid"), F.col("seq"))).orderBy("seq")
     first_valid = F.min(F.when(F.col("_valid"), F.col("seq"))).over(w.rowsBetween(Window.unboundedPreceding,
                                                                                    Window.unboundedFollowing))
     reason = (F.when(~F.col("_valid"), F.lit("empty_field"))
