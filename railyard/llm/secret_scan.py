@@ -2,11 +2,11 @@
 them.
 
 Patterns propose candidates.  The hash of every candidate is then counted over
-the whole corpus by distinct repositories and owners: a value that many owners
-hold is a copied example, one that stays with its owner looks live.  Values in
-the usual forms (assignments, access keys, long hex strings) are reported
-either way, with that verdict; other key-like strings are reported only when
-they look live.
+the whole corpus by distinct owners and repositories.  A value that more than a
+few owners hold, or that many repositories hold even if one owner has them all,
+is a copied example; any other looks live.  Copies of one text count as one
+repository, so copying a document doesn't make its credentials examples.  Every
+candidate is reported with that verdict.
 
 Defined cases: a null text is empty; a null owner or repository counts as one
 of its own; repeated rows count once towards a value's owners and are each
@@ -29,7 +29,9 @@ KEY_LIKE = (
     r"|(?=[A-Za-z+/_=-]{0,64}[0-9])(?=[^A-Z\s]{0,64}[A-Z])(?=[^a-z\s]{0,64}[a-z])[A-Za-z0-9+/_=-]{32,}+)"
 )
 BASE = ("assign", "access", "hex")
-MAX_OWNERS = 1
+# A live value has at most so many owners, and repositories with different texts.
+MAX_OWNERS = 2
+MAX_REPOSITORIES = 10
 
 
 def _candidates(text: Column) -> Column:
@@ -56,33 +58,35 @@ def _candidates(text: Column) -> Column:
 
 
 def ownership(candidates: DataFrame) -> DataFrame:
-    """Per value hash, its distinct owners and repositories.
-
-    Rows are reduced to distinct (value, owner, repository) before they are
-    counted, so a value found everywhere is spread over many tasks until only
-    counts are left."""
-    return (
-        candidates.groupBy("value", "owner", "repository").agg(F.lit(1).alias("one"))
-        .groupBy("value", "owner").agg(F.count("*").alias("repositories"))
-        .groupBy("value").agg(F.count("*").alias("owners"), F.sum("repositories").alias("repositories"))
+    """Per value hash, its distinct owners, and its distinct repositories
+    without those that only repeat another one's text.
+
+    Distinct counts first reduce the rows to distinct combinations, so a value
+    found everywhere is spread over many tasks until only counts are left."""
+    distinct = lambda name: F.count_distinct(F.struct(name))  # a struct, so that null counts too
+    return candidates.groupBy("value").agg(
+        distinct("owner").alias("owners"), F.least(distinct("repository"), distinct("content")).alias("repositories")
     )
 
 
-def find_secrets(docs: DataFrame, text: str = "text", owner: str = "source", repository: str = "doc_id", max_owners: int = MAX_OWNERS) -> DataFrame:
+def find_secrets(
+    docs: DataFrame, text: str = "text", owner: str = "source", repository: str = "doc_id", max_owners: int = MAX_OWNERS,
+    max_repositories: int = MAX_REPOSITORIES,
+) -> DataFrame:
     """One row per input row: repository, and findings as array<struct<start,
     order, kind, end, owners, repositories, live>> by position."""
+    body = F.coalesce(F.col(text), F.lit(""))
     found = staged(
         docs.select(
             F.monotonically_increasing_id().alias("row"), F.col(owner).alias("owner"), F.col(repository).alias("repository"),
-            _candidates(F.coalesce(F.col(text), F.lit(""))).alias("candidates"),
+            F.xxhash64(body).alias("content"), _candidates(body).alias("candidates"),
         ),
         "secret-candidates",
     )
-    single = found.where(F.size("candidates") > 0).select("row", "owner", "repository", F.inline("candidates"))
+    single = found.where(F.size("candidates") > 0).select("row", "owner", "repository", "content", F.inline("candidates"))
     judged = (
         single.join(ownership(single), "value")
-        .withColumn("live", F.col("owners") <= max_owners)
-        .where(F.col("kind").isin(*BASE) | F.col("live"))
+        .withColumn("live", (F.col("owners") <= max_owners) & (F.col("repositories") <= max_repositories))
         .groupBy("row")
         .agg(F.sort_array(F.collect_list(F.struct("start", "order", "kind", "end", "owners", "repositories", "live"))).alias("findings"))
     )
