@@ -3,14 +3,14 @@
 Every document is measured once.  Mergeable quantile sketches of the measures
 are built per (language, source), merged upwards into sketches per language
 and for the whole corpus, and turned into limits: the middle half of a group's
-values, widened on both sides.  Documents are then joined with their group's
-limits and judged.
+values, widened on both sides.  A group's quartiles are blended with its
+language's, and those with the whole corpus's, by the number of documents, so
+that limits follow a group more closely the more is known of it.  Documents are
+then joined with their group's limits and judged.
 
 Defined cases: a null text counts as empty; documents that fail the base rules
 (too few words, too much repetition) are rejected and add nothing to the
-sketches; null languages and sources form groups of their own; a group with
-fewer than `min_documents` documents uses its language's limits, and a small
-language the whole corpus's; where nothing was sketched, the base rules decide
+sketches; null languages and sources form groups of their own; where nothing was sketched, the base rules decide
 alone.  Repeated rows are judged alike.  Measures are kept in one struct
 column, so other columns of the input may have any names."""
 
@@ -112,7 +112,10 @@ def limits(
     measured: DataFrame, lang: str = "lang", source: str = "source", quality: str = "quality", min_documents: int = 200
 ) -> DataFrame:
     """One row per (lang, source) with a struct of limits per measure, from
-    quantile sketches that are built once and merged for the wider groups."""
+    quantile sketches that are built once and merged for the wider groups.
+
+    With `min_documents` documents, a group's own quartiles weigh as much as
+    those of the wider group; with more they weigh more."""
     sketches = staged(
         measured.where(~F.col(quality)["base_failed"])
         .groupBy(F.col(lang).alias("lang"), F.col(source).alias("source"))
@@ -121,24 +124,34 @@ def limits(
     )
     merged = [F.sum("n").alias("n"), *[F.kll_merge_agg_double(m).alias(m) for m in LIMITED]]
 
-    def fences(rows: DataFrame, *keys: str) -> DataFrame:
+    def quartiles(rows: DataFrame, *keys: str) -> DataFrame:
         def ends(m: str) -> Column:
             low, high = (F.kll_sketch_get_quantile_double(F.col(m), F.lit(p)) for p in (0.25, 0.75))
-            both, least = LIMITED[m]
-            reach = REACH * F.greatest(high - low, F.lit(least))
-            floor = low - reach if both else F.lit(float("-inf"))
-            return F.struct(floor.alias("low"), (high + reach).alias("high")).alias(m)
-
-        return rows.select(*keys, "n", F.struct(*[ends(m) for m in LIMITED]).alias("limits"))
-
-    own = fences(sketches, "lang", "source").alias("own")
-    by_lang = fences(sketches.groupBy("lang").agg(*merged), "lang").alias("by_lang")
-    overall = fences(sketches.agg(*merged).where("n > 0")).alias("overall")
-    enough = lambda side: F.when(F.col(f"{side}.n") >= min_documents, F.col(f"{side}.limits"))
+            return F.struct(low.alias("low"), high.alias("high")).alias(m)
+
+        return rows.select(*keys, "n", F.struct(*[ends(m) for m in LIMITED]).alias("quartiles"))
+
+    def blended(side: str, wider: Column) -> Column:
+        n, own = F.col(f"{side}.n"), F.col(f"{side}.quartiles")
+        weight = n / (n + min_documents)
+        mix = lambda m, end: (weight * own[m][end] + (1 - weight) * wider[m][end]).alias(end)
+        return F.struct(*[F.struct(mix(m, "low"), mix(m, "high")).alias(m) for m in LIMITED])
+
+    def fence(m: str) -> Column:
+        low, high = F.col("quartiles")[m]["low"], F.col("quartiles")[m]["high"]
+        both, least = LIMITED[m]
+        reach = REACH * F.greatest(high - low, F.lit(least))
+        floor = low - reach if both else F.lit(float("-inf"))
+        return F.struct(floor.alias("low"), (high + reach).alias("high")).alias(m)
+
+    own = quartiles(sketches, "lang", "source").alias("own")
+    by_lang = quartiles(sketches.groupBy("lang").agg(*merged), "lang").alias("by_lang")
+    overall = quartiles(sketches.agg(*merged).where("n > 0")).alias("overall")
     return staged(
         own.join(by_lang, F.col("own.lang").eqNullSafe(F.col("by_lang.lang")))
         .join(F.broadcast(overall))  # one row
-        .select("own.lang", "own.source", F.coalesce(enough("own"), enough("by_lang"), F.col("overall.limits")).alias("limits")),
+        .select("own.lang", "own.source", blended("own", blended("by_lang", F.col("overall.quartiles"))).alias("quartiles"))
+        .select("lang", "source", F.struct(*[fence(m) for m in LIMITED]).alias("limits")),
         "quality-limits",
     )
 
