@@ -5,13 +5,19 @@ with every template by the Dice coefficient of their sets of word pairs.  Two
 sets can only be alike enough if their sizes are, so the size of a passage
 leaves a few templates to compare, often none.
 
+Notices also stand inside longer lines and paragraphs.  Wherever a text shares
+enough word pairs with a template within the template's length, that window is
+compared too; of windows that overlap, only the most alike counts.
+
 Defined cases: a null or empty text has no license; of templates equally alike
 the first listed one counts; the same license in several passages is reported
 once, with its best score; repeated rows give repeated results."""
 
 from __future__ import annotations
 
+import math
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -69,7 +75,10 @@ class Templates:
         # 2 * shared / (a + b) >= d with shared <= min(a, b) bounds a by b.
         self.widest = (2 - min_dice) / min_dice
         self.smallest, self.largest = min(sizes) / self.widest, max(sizes) * self.widest
-        self.known = frozenset().union(*[s for _, s in self.sets])
+        self.known: dict[tuple[str, str], list[int]] = {}  # the templates that hold a pair
+        for number, (_, held) in enumerate(self.sets):
+            for pair in held:
+                self.known.setdefault(pair, []).append(number)
 
     def passages(self, text: str) -> Iterator[str]:
         """Lines, then paragraphs of several lines, then the whole text."""
@@ -80,6 +89,33 @@ class Templates:
             if len(paragraphs) > 1:
                 yield text
 
+    def windows(self, text: str) -> Iterator[tuple[str, float]]:
+        """Names and scores of the notices inside a text, wherever they stand."""
+        words = normalised(text)
+        own = list(zip(words, words[1:]))
+        places: dict[int, list[int]] = {}
+        for at, pair in enumerate(own):
+            if pair in self.known:
+                for number in self.known[pair]:
+                    places.setdefault(number, []).append(at)
+        alike = []
+        for number, shared in places.items():
+            held = self.sets[number][1]
+            least = math.ceil(len(held) / self.widest)
+            for n, start in enumerate(shared[: len(shared) - least + 1] if len(shared) >= least else ()):
+                if shared[n + least - 1] >= start + len(held):
+                    continue
+                end = shared[bisect_left(shared, start + len(held), n) - 1] + 1
+                window = set(own[start:end])
+                dice = 2 * len(window & held) / (len(window) + len(held))
+                if dice >= self.min_dice:
+                    alike.append((-dice, number, start, end))
+        taken = bytearray(len(own))
+        for dice, number, start, end in sorted(alike):
+            if not any(taken[start:end]):
+                taken[start:end] = b"\1" * (end - start)
+                yield self.sets[number][0], -dice
+
     def scan(self, text: str) -> dict[str, float]:
         """License names found in a text, with their best score."""
         found: dict[str, float] = {}
@@ -91,7 +127,7 @@ class Templates:
             if len(words) - 1 < self.smallest:
                 continue
             own = pairs(words)
-            if len(own) > self.largest or self.known.isdisjoint(own):
+            if len(own) > self.largest or self.known.keys().isdisjoint(own):
                 continue
             best, name = 0.0, None
             for template, held in self.sets:
@@ -101,6 +137,8 @@ class Templates:
                         best, name = dice, template
             if best >= self.min_dice:
                 found[name] = max(best, found.get(name, 0.0))
+        for name, dice in self.windows(text):
+            found[name] = max(dice, found.get(name, 0.0))
         return found
 
 
