@@ -5,7 +5,8 @@ characters per tag, where link text counts as tags' weight rather than as
 text.  The subtree with the largest sum of child densities holds the article.
 From there the choice widens upwards while the parent is denser than the body,
 whose density menus and adverts pull down, so that an article in several
-sections stays whole.
+sections stays whole.  Right below the body, the parts beside the chosen one
+join it if they hold more text than links.
 
 Parts that name themselves as menus, headers, footers, sidebars, notices,
 adverts, forms, scripts, styles or comments are left out of the text.
@@ -50,17 +51,19 @@ BOILERPLATE = frozenset(
     "gdpr popup modal overlay newsletter subscribe subscription comment comments commentlist disqus respond replies share sharing "
     "social related recommended search form login signup pagination pager".split()
 )
+TEXT_BLOCKS = frozenset("p h1 h2 h3 h4 h5 h6 li".split())
 NAME_PARTS = re.compile(r"[A-Za-z][a-z]*|[A-Z]+")
 
 
 class Node:
-    __slots__ = ("tag", "parent", "kept", "children", "chars", "link_chars", "tags", "link_tags", "density", "total")
+    __slots__ = ("tag", "parent", "kept", "children", "chars", "link_chars", "tags", "link_tags", "density", "total", "prose")
 
     def __init__(self, tag: str, parent: "Node | None", kept: bool):
         self.tag, self.parent, self.kept = tag, parent, kept
         self.children: list[Node | str] = []
         self.chars = self.link_chars = self.tags = self.link_tags = 0
         self.density = self.total = 0.0
+        self.prose = tag in TEXT_BLOCKS  # whether it is or holds a paragraph, heading or list item
 
 
 def _is_boilerplate(tag: str, attributes: str, parent: Node) -> bool:
@@ -151,6 +154,7 @@ def choose(root: Node, nodes: list[Node]) -> Node:
             up.link_tags += n.link_tags
             if n.kept:
                 up.total += n.density
+                up.prose |= n.prose
     body = next((n for n in nodes if n.tag == "body"), root)
     best = max((n for n in nodes if n.kept), key=lambda n: n.total)
     article = best
@@ -161,7 +165,14 @@ def choose(root: Node, nodes: list[Node]) -> Node:
     while best is not body and best.parent is not None and best.parent is not body and best.parent.density >= body.density:
         best = best.parent
     # A lone paragraph or heading right below the body: its neighbours belong to it.
-    return best.parent if best.parent is not None and best.tag in ("p", "h1", "h2", "h3", "h4", "h5", "h6", "li") else best
+    if best.parent is not None and best.tag in TEXT_BLOCKS:
+        return best.parent
+    if best.parent is not body:
+        return best
+    for n in body.children:
+        if isinstance(n, Node) and n is not best:
+            n.kept &= n.chars > 2 * n.link_chars and (n.prose or n.density >= body.density)
+    return body if any(isinstance(n, Node) and n.kept and n is not best for n in body.children) else best
 
 
 def blocks(node: Node) -> list[str]:
