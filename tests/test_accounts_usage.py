@@ -265,6 +265,23 @@ def test_quota_runs_across_midnight(spark):
     assert got == [(1, True), (2, True), (3, True), (4, False), (1, True), (2, True), (1, True), (1, True)]
 
 
+def test_quota_without_a_pause(spark):
+    """One application sends 60,000 requests over two days without ever pausing for a window."""
+    base = int(datetime(2026, 1, 1, tzinfo=UTC).timestamp())
+    seconds = [i * 3 + i * i % 7 for i in range(60_000)]
+    df = spark.range(60_000).selectExpr(
+        "id AS request_id", "'app' AS application_id", f"timestamp_seconds({base} + id * 3 + id * id % 7) AS ts", "'accepted' AS outcome")
+    want, start, position = {}, None, 0
+    for at, i in sorted((s, i) for i, s in enumerate(seconds)):
+        start, position = (at, 1) if start is None or at > start + 60 else (start, position + 1)
+        want[i] = (base + start, position, position <= 15)
+    quota = usage.request_quota(df, limit=15)
+    # No step gathers all requests of an application in one value.
+    assert "collect_list" not in quota._jdf.queryExecution().analyzed().toString()
+    got = quota.selectExpr("request_id", "unix_seconds(window_start) AS start", "position", "allowed")
+    assert {r.request_id: (r.start, r.position, r.allowed) for r in got.collect()} == want
+
+
 def test_application_lifecycle_cases(spark):
     customers = spark.createDataFrame([("c1", "A@X", "h", "A", "B"), ("c2", "B@X", "h", "C", "D")],
                                       "id string, email string, hash string, forename string, surname string")
