@@ -226,8 +226,12 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     )
     groups = staged(_groups(sets), "shared-blocks")
     members = groups.select("node").distinct().join(sets.select("node", "id", *same), "node")
-    texts = docs.join(members.select(F.col("id").alias(key)).distinct(), key, "left_semi")
-    shingled = digests(texts, key, text, sketches=False).join(members, ["id", *same]).select("node", "wide", "shingles")
+    texts = docs.select(key, text)
+    # A set that only rows without an id hold is found among those rows.
+    texts = texts.join(members.select(F.col("id").alias(key)).distinct(), key, "left_semi").union(texts.where(F.col(key).isNull()))
+    wanted = members.select("node", F.col("id").alias("set_id"), *same)
+    shingled = digests(texts, key, text, sketches=False).join(wanted, same)
+    shingled = shingled.where(F.col("id").eqNullSafe(F.col("set_id"))).select("node", "wide", "shingles")
     shingled = staged(shingled.dropDuplicates(["node"]), "shingles")
 
     # Every set meets the first one of each of its blocks and the one before it.
