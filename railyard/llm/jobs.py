@@ -4,13 +4,15 @@ one operator over a whole table."""
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
 from railyard.llm import (
     length_buckets, license_scan, page_text, personal_data, pivot_search, quality_rules as rules, secret_scan, shingle_join,
-    subword_bpe, url_filter,
+    subword_bpe, token_alignment, token_files, url_filter,
 )
+from railyard.session import checkpoint_dir
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -67,3 +69,21 @@ def subword_round_trip(spark: SparkSession, data_dir: str, model_path: str | Non
     model defaults to piece_bpe_32k.model in the folder TOKENIZER_DIR."""
     path = model_path or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     return subword_bpe.round_trip_digests(_table(spark, data_dir, "documents"), path)
+
+
+def aligned_tokens(spark: SparkSession, data_dir: str, vocabularies: str | None = None) -> DataFrame:
+    """How the tokens of two vocabularies align in every document.  The folder
+    holding byte_bpe_50k.json and piece_bpe_32k.model defaults to TOKENIZER_DIR."""
+    folder = vocabularies or os.environ["TOKENIZER_DIR"]
+    paths = (os.path.join(folder, name) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model"))
+    return token_alignment.alignment_report(_table(spark, data_dir, "documents"), *paths)
+
+
+def stored_token_ids(spark: SparkSession, data_dir: str, tokenizer_path: str | None = None, folder: str | None = None) -> DataFrame:
+    """Write every document's ids to token files in a new folder, and read them
+    back as digests.  The tokenizer defaults to byte_bpe_50k.json in the folder
+    TOKENIZER_DIR, the new folder to one under the shared checkpoint folder."""
+    path = tokenizer_path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    folder = folder or f"{checkpoint_dir(spark)}/corpus/token-ids-{uuid.uuid4().hex}"
+    token_files.write_token_files(_table(spark, data_dir, "documents"), folder, path)
+    return token_files.id_digests(token_files.read_token_files(spark, folder))
