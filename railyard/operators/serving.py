@@ -235,11 +235,15 @@ def sql_audit(query_log: DataFrame) -> DataFrame:
 
 def foreign_relations(spark: SparkSession, sql: str) -> set[str]:
     """Relations that a statement reads, subqueries and joins included, other
-    than the published tables and its own common table expressions."""
+    than the published tables and its own common table expressions.
+
+    A common table expression that shares its name with another table or view
+    counts too: outside its scope the name would mean that table."""
     plan = spark._jsparkSession.sessionState().sqlParser().parsePlan(sql).toString()
     named = {n.lower() for n in re.findall(r"UnresolvedRelation \[(.*?)\], ", plan)}
-    own = {n.strip().lower() for names in re.findall(r"CTE \[(.*?)\]", plan) for n in names.split(",")}
-    return named - own - set(PUBLISHED_TABLES)
+    own = {n.strip().lower() for names in re.findall(r"CTE \[(.*?)\]", plan) for n in names.split(",")} - set(PUBLISHED_TABLES)
+    hiding = {n for n in own if spark.catalog.tableExists("`" + n.replace("`", "``") + "`")}
+    return (named - own - set(PUBLISHED_TABLES)) | hiding
 
 
 def adhoc_query(spark: SparkSession, sql: str, stations: DataFrame, analysis: DataFrame,

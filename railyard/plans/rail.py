@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from railyard.functions.columns import COMMUTE_END, COMMUTE_START
-from railyard.operators import analysis, feed, stations, timetable
+from railyard.operators import analysis, feed, forecast, running, stations, timetable, travel
 from railyard.operators.common import dimension
 from railyard.plans.context import Job
 from railyard.schemas import JOURNEYS, STATIONS_ANALYSIS, STOPS
@@ -288,3 +288,28 @@ def empty_analysis(spark: SparkSession) -> DataFrame:
 def station_dwell_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """Planned and actual dwell per station from the replayed stops."""
     return analysis.station_dwell_times(replayed_stops_frame(Job.open(spark, data_dir)))
+
+
+def earliest_arrivals(spark: SparkSession, data_dir: str, origin: str = "VRNHLDJ", start: str = "08:00:00",
+                      change_seconds: int = 300) -> DataFrame:
+    """Earliest arrival at every station reachable from the origin, on each service date."""
+    job = Job.open(spark, data_dir)
+    calls = travel.public_calls(planned_stops_frame(job), journeys_frame(job))
+    store.write_table(calls, job.store, "public_calls", ["service_date"])
+    return travel.earliest_arrivals(store.read_table(spark, job.store, "public_calls"), origin, _seconds(start), change_seconds)
+
+
+def section_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Planned running time and time lost between neighbouring stations."""
+    return running.section_delays(replayed_stops_frame(Job.open(spark, data_dir)))
+
+
+def station_delay_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each station's delays per date against its seven days before."""
+    return running.station_delay_trend(replayed_stops_frame(Job.open(spark, data_dir)))
+
+
+def arrival_forecast(spark: SparkSession, data_dir: str, first_date: str = "2026-01-25") -> DataFrame:
+    """Destination delays from first_date on, as forecast when the trains left."""
+    job = Job.open(spark, data_dir)
+    return forecast.arrival_forecast(journeys_frame(job), replayed_stops_frame(job), date.fromisoformat(first_date))

@@ -5,9 +5,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from railyard.operators import serving
+from railyard.operators import prompts, serving
 from railyard.plans.context import Job
 from railyard.plans.rail import build_all, planned_stops_frame, stations_frame, write_stations
+from railyard.sources import store
 
 DEFAULT_ADHOC_SQL = ("select s.tiploc, s.name, a.service_count, a.delay_average, a.delay_rank "
                      "from stations s join stations_analysis a on a.tiploc = s.tiploc "
@@ -70,3 +71,15 @@ def adhoc_query(spark: SparkSession, data_dir: str, sql: str = DEFAULT_ADHOC_SQL
 
 def sql_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return serving.sql_audit(Job.open(spark, data_dir).raw("query_log"))
+
+
+def prompt_answers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The answer to every logged prompt, from running its generated SQL."""
+    job = Job.open(spark, data_dir)
+    build_all(job)
+    # Statements run in a session of their own, which holds the two tables only.
+    session = spark.newSession()
+    for table in serving.PUBLISHED_TABLES:
+        store.read_table(session, job.store, table).createOrReplaceTempView(table)
+    audit = serving.sql_audit(job.raw("query_log"))
+    return prompts.prompt_answers(audit, session, job.output_dir("prompt_answers"))

@@ -17,6 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 DONE_MARKER = "_SUCCESS"
+# Folder of the markers that make tables written together visible at once.
+TOGETHER = "_together"
 
 
 def _jvm_fs(spark: SparkSession, path: str):
@@ -35,15 +37,18 @@ def new_version() -> str:
 
 
 def versions(spark: SparkSession, folder: str) -> list[str]:
-    """Completed version folders under folder (those with Spark's success marker), oldest first."""
+    """Completed version folders under folder, oldest first: those with Spark's
+    success marker and, if written together with other tables, their marker."""
     fs, p = _jvm_fs(spark, folder)
     if not fs.exists(p):
         return []
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
     done = []
     for status in fs.listStatus(p):
         name = status.getPath().getName()
-        if status.isDirectory() and name.startswith("v") and fs.exists(
-                spark.sparkContext._jvm.org.apache.hadoop.fs.Path(status.getPath(), DONE_MARKER)):
+        group = name.partition(".")[2]
+        if (status.isDirectory() and name.startswith("v") and fs.exists(path(status.getPath(), DONE_MARKER))
+                and (not group or fs.exists(path(f"{p.getParent()}/{TOGETHER}/{group}")))):
             done.append(name)
     return sorted(done)
 
@@ -75,10 +80,25 @@ def read_table(spark: SparkSession, store: str, name: str, schema: StructType |
     return reader.parquet(path)
 
 
-def write_table(df: DataFrame, store: str, name: str, partition_by: list[str] | None = None) -> str:
+def write_tables_together(tables: dict[str, DataFrame], store: str, partition_by: dict[str, list[str]] | None = None) -> None:
+    """Write new versions of several tables that readers see all at once.
+
+    Every version is written first; creating one marker file then switches all
+    tables.  If any write fails, the earlier versions stay current."""
+    group = uuid.uuid4().hex
+    spark = None
+    for name, df in tables.items():
+        spark = df.sparkSession
+        write_table(df, store, name, (partition_by or {}).get(name), group)
+    if spark is not None:
+        fs, marker = _jvm_fs(spark, f"{store.rstrip('/')}/{TOGETHER}/{group}")
+        fs.create(marker, False).close()
+
+
+def write_table(df: DataFrame, store: str, name: str, partition_by: list[str] | None = None, group: str | None = None) -> str:
     """Write a new version of the whole table; readers switch to it once its
-    write has committed."""
-    path = f"{table_dir(store, name)}/{new_version()}"
+    write has committed, or its group's if it is written together with others."""
+    path = f"{table_dir(store, name)}/{new_version()}" + (f".{group}" if group else "")
     if partition_by:
         # Rebalance lets adaptive execution size the files per partition value
         # and split a value that holds a large share of the rows.
