@@ -9,7 +9,9 @@ sections stays whole.  Right below the body, the parts beside the chosen one
 join it if they hold more text than links.
 
 Parts that name themselves as menus, headers, footers, sidebars, notices,
-adverts, forms, scripts, styles or comments are left out of the text.
+adverts, forms, scripts, styles or comments are left out of the text.  Names that
+only tell about such a part (no-sidebar, has-banner, category-search) don't count,
+and a form or named part that wraps most of the page with its headline stays.
 
 Defined cases: a null or empty page, or one without text, gives an empty text;
 unclosed, stray and misnested tags are read as browsers do in the common cases;
@@ -19,6 +21,7 @@ from __future__ import annotations
 
 import html as html_text
 import re
+from collections import Counter
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -37,7 +40,7 @@ INLINE = frozenset(
 )
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 RAW = frozenset("script style textarea title noscript template iframe svg".split())
-DROPPED = RAW | frozenset("head nav footer aside form button select dialog menu object canvas".split())
+DROPPED = RAW | frozenset("head nav footer aside button select dialog menu object canvas".split())
 # A start tag of the first kind ends an open element of the others.
 CLOSES = {
     "li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("tr", "td", "th"), "td": ("td", "th"), "th": ("td", "th"),
@@ -51,39 +54,79 @@ BOILERPLATE = frozenset(
     "gdpr popup modal overlay newsletter subscribe subscription comment comments commentlist disqus respond replies share sharing "
     "social related recommended search form login signup pagination pager".split()
 )
+# A name with one of these words tells about a part or a topic, not what it is.
+QUALIFIERS = frozenset("has no not with without hide hidden show is tag category topic".split())
+# A wrapper of the whole page holds one of these.
+HEADLINES = frozenset("h1 article main".split())
 TEXT_BLOCKS = frozenset("p h1 h2 h3 h4 h5 h6 li".split())
 NAME_PARTS = re.compile(r"[A-Za-z][a-z]*|[A-Z]+")
 
 
 class Node:
-    __slots__ = ("tag", "parent", "kept", "children", "chars", "link_chars", "tags", "link_tags", "density", "total", "prose")
+    __slots__ = ("tag", "parent", "named", "kept", "children", "chars", "link_chars", "tags", "link_tags", "density", "total", "prose")
 
-    def __init__(self, tag: str, parent: "Node | None", kept: bool):
+    def __init__(self, tag: str, parent: "Node | None", kept: bool, named: bool = False):
         self.tag, self.parent, self.kept = tag, parent, kept
+        self.named = named  # as boilerplate, which a wrapper of the page may be too
         self.children: list[Node | str] = []
         self.chars = self.link_chars = self.tags = self.link_tags = 0
         self.density = self.total = 0.0
         self.prose = tag in TEXT_BLOCKS  # whether it is or holds a paragraph, heading or list item
 
 
-def _is_boilerplate(tag: str, attributes: str, parent: Node) -> bool:
-    if tag in DROPPED:
-        return True
+def _is_boilerplate(tag: str, parent: Node) -> bool:
     if tag == "header":  # an article's own header holds its headline
         while parent and parent.tag != "article":
             parent = parent.parent
         return parent is None
-    if not attributes or tag in ("html", "body"):
+    return tag in DROPPED
+
+
+def _is_named_boilerplate(tag: str, attributes: str) -> bool:
+    if tag == "form":
+        return True
+    if not attributes or tag in ("html", "body", "main"):
         return False
-    return any(
-        not BOILERPLATE.isdisjoint(w.lower() for w in NAME_PARTS.findall(a or b or c)) for _, a, b, c in ATTRIBUTE.findall(attributes)
-    )
+    for _, a, b, c in ATTRIBUTE.findall(attributes):
+        for name in (a or b or c).split():
+            words = {w.lower() for w in NAME_PARTS.findall(name)}
+            if not BOILERPLATE.isdisjoint(words) and QUALIFIERS.isdisjoint(words):
+                return True
+    return False
+
+
+def _leave_out_named(nodes: list[Node]) -> None:
+    """Leave out the parts named as boilerplate, with all they hold, but not a
+    wrapper: a form with over half of the page's text, or another part that also
+    holds a headline."""
+    if not any(n.named for n in nodes):
+        return
+    place = {id(n): i for i, n in enumerate(nodes)}
+    text = [(n.chars - n.link_chars) * n.kept for n in nodes]
+    headline = [n.tag in HEADLINES for n in nodes]
+    for i in range(len(nodes) - 1, 0, -1):  # children first
+        up = place[id(nodes[i].parent)]
+        text[up] += text[i]
+        headline[up] |= headline[i]
+    for i, n in enumerate(nodes[1:], 1):
+        wraps = 2 * text[i] > text[0] and (n.tag == "form" or headline[i])
+        n.kept &= n.parent.kept and (wraps or not n.named)
 
 
 def parse(page: str) -> tuple[Node, list[Node]]:
     """The tree of block elements and its nodes, parents before children."""
     root = Node("html", None, True)
     nodes, node = [root], root
+    opened = Counter()  # open elements by tag, so that a stray end tag needs no search
+
+    def leave(until: Node) -> Node:
+        """Close the open elements up to this one; returns what holds it."""
+        inner = node
+        while inner is not until.parent:
+            opened[inner.tag] -= 1
+            inner = inner.parent
+        return inner
+
     links, has_body = 0, False  # links: whether an <a> is open
     at, end = 0, len(page)
     while at < end:
@@ -112,22 +155,23 @@ def parse(page: str) -> tuple[Node, list[Node]]:
             node.tags += not closing and tag in ("a", "img")
             continue
         if closing:
-            found = node
-            while found is not None and found.tag != tag:
-                found = found.parent
-            if found is not None and found.parent is not None:
-                node, links = found.parent, 0
+            if opened[tag]:
+                found = node
+                while found.tag != tag:
+                    found = found.parent
+                node, links = leave(found), 0
             continue
         if tag == "html" or (tag == "body" and has_body):
             continue
         has_body |= tag == "body"
         ends = CLOSES.get(tag, ("p",))
         found = node
-        while found.parent is not None and found.tag not in ends and found.tag not in SCOPES and tag in CLOSES:
-            found = found.parent
+        if tag in CLOSES and any(opened[t] for t in ends):
+            while found.parent is not None and found.tag not in ends and found.tag not in SCOPES:
+                found = found.parent
         if found.tag in ends and found.parent is not None:
-            node, links = found.parent, 0
-        new = Node(tag, node, node.kept and not _is_boilerplate(tag, attributes, node))
+            node, links = leave(found), 0
+        new = Node(tag, node, node.kept and not _is_boilerplate(tag, node), _is_named_boilerplate(tag, attributes))
         node.children.append(new)
         nodes.append(new)
         if tag in RAW:
@@ -135,6 +179,8 @@ def parse(page: str) -> tuple[Node, list[Node]]:
             at = close.start() if close else end
         if tag not in VOID and not (attributes.endswith("/") and tag in RAW):
             node = new
+            opened[tag] += 1
+    _leave_out_named(nodes)
     return root, nodes
 
 
