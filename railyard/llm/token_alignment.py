@@ -21,7 +21,7 @@ from __future__ import annotations
 
 import hashlib
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -35,6 +35,9 @@ from railyard.llm.word_encoding import ByteBpe, Pieces
 from railyard.session import ship_package
 
 
+COLUMNS = ("a_ids", "b_ids", "a_ends", "b_ends")
+
+
 def common_ends(a: list[int], b: list[int]) -> tuple[np.ndarray, np.ndarray]:
     """How many tokens of a and of b lie before each byte offset at which both
     have a token end.  a and b: ascending ends, the last of both the same."""
@@ -78,7 +81,7 @@ class Aligner:
     def __init__(self, bytes_path: str, pieces_path: str):
         # Byte-level tokens always give back the text; pieces may not.
         self.a, self.b = ByteBpe(bytes_path), Pieces(pieces_path, lossless=True)
-        self.a_sizes, self.b_sizes = (np.array([len(t) for t in x.token_bytes()], dtype=np.int64) for x in (self.a, self.b))
+        self.a_sizes, self.b_sizes = self.a.sizes, np.array([len(t) for t in self.b.exact_bytes], dtype=np.int64)
 
     def align(self, texts: list[str | None]) -> list[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
         """Of each text: ids of both vocabularies, and the common ends."""
@@ -98,28 +101,33 @@ def _aligner(bytes_path: str, pieces_path: str) -> Aligner:
     return Aligner(bytes_path, pieces_path)
 
 
-def align_documents(docs: DataFrame, bytes_path: str, pieces_path: str) -> DataFrame:
-    """Tokens of every text in both vocabularies: doc_id, a_ids, b_ids, and
-    a_ends and b_ends, the numbers of tokens before each common end.
-
-    bytes_path: a byte-level BPE file, which encodes the text after a space;
-    pieces_path: a SentencePiece model, which puts that space there itself."""
-    context = docs.sparkSession.sparkContext
+def _ship(docs: DataFrame, bytes_path: str, pieces_path: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Send both vocabularies to the executors; returns what aligns there the
+    texts of batches of doc_id and text."""
     ship_package(docs.sparkSession)
     for path in (bytes_path, pieces_path):
-        context.addFile(path)
+        docs.sparkSession.sparkContext.addFile(path)
     names = [os.path.basename(p) for p in (bytes_path, pieces_path)]
-    columns = ["a_ids", "b_ids", "a_ends", "b_ends"]
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         aligner = _aligner(*map(SparkFiles.get, names))
         for batch in batches:
-            for start in range(0, batch.num_rows, 256):
-                part = batch.slice(start, 256)
+            for start in range(0, batch.num_rows, 128):
+                part = batch.slice(start, 128)
                 found = aligner.align(part.column(1).to_pylist())
-                yield pa.RecordBatch.from_arrays([part.column(0), *map(_lists, zip(*found))], names=["doc_id", *columns])
+                yield pa.RecordBatch.from_arrays([part.column(0), *map(_lists, zip(*found))], names=["doc_id", *COLUMNS])
+
+    return align
 
-    return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, " + ", ".join(f"{c} array<int>" for c in columns))
+
+def align_documents(docs: DataFrame, bytes_path: str, pieces_path: str) -> DataFrame:
+    """Tokens of every text in both vocabularies: doc_id, a_ids, b_ids, and
+    a_ends and b_ends, the numbers of tokens before each common end.
+
+    bytes_path: a byte-level BPE file, which encodes the text after a space;
+    pieces_path: a SentencePiece model, which puts that space there itself."""
+    align = _ship(docs, bytes_path, pieces_path)
+    return docs.select("doc_id", "text").mapInArrow(align, "doc_id long, " + ", ".join(f"{c} array<int>" for c in COLUMNS))
 
 
 def _lists(arrays: tuple[np.ndarray, ...], kind: type = np.int32) -> pa.ListArray:
@@ -166,9 +174,11 @@ def alignment_report(docs: DataFrame, bytes_path: str, pieces_path: str) -> Data
     n_best is the number of links whose pair is the most frequent one of its
     SentencePiece id."""
 
+    align = _ship(docs, bytes_path, pieces_path)
+
     def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         group_text = GroupText()
-        for batch in batches:
+        for batch in align(batches):
             rows, links = [], []
             for a, b, a_ends, b_ends in zip(*map(_items, batch.columns[1:])):
                 links.append(a[a_ends - 1].astype(np.int64) << 32 | b[b_ends - 1])
@@ -181,7 +191,7 @@ def alignment_report(docs: DataFrame, bytes_path: str, pieces_path: str) -> Data
             )
 
     schema = "doc_id long, n_a long, n_b long, n_groups long, groups_sha256 string, links array<long>"
-    aligned = staged(align_documents(docs, bytes_path, pieces_path).mapInArrow(digest, schema), "alignment")
+    aligned = staged(docs.select("doc_id", "text").mapInArrow(digest, schema), "alignment")
     counts = aligned.select(F.explode("links").alias("pair")).groupBy("pair").count().orderBy("pair").toArrow()
     pairs, totals = (counts.column(n).to_numpy() for n in (0, 1))
     highest = np.zeros(int((pairs & 0xFFFFFFFF).max(initial=0)) + 1, dtype=np.int64)

@@ -44,7 +44,7 @@ INDEX = np.dtype([("doc_id", "<i8"), ("has_id", "u1"), ("end", "<u8"), ("n_token
 HEADER = len(MAGIC) + 32
 # A task goes on to a new file after this many bytes.
 FILE_BYTES = 512 << 20
-# The dictionary is trained on the beginnings of this many documents.
+# The dictionary is trained on the beginnings of the table's first documents.
 SAMPLE_DOCUMENTS, SAMPLE_CHARACTERS = 600, 4_000
 DICTIONARY_BYTES = 64 << 10
 # Ids that are read into one batch.
@@ -69,9 +69,9 @@ def _width(vocabulary: int) -> int:
 
 def train_dictionary(docs: DataFrame, tokenizer_path: str) -> bytes:
     """A dictionary for the ids of documents like these; empty without any text.
-    The sample is the same for the same documents."""
+    Only the first documents are read."""
     sample = docs.where("text <> ''").select(F.left("text", F.lit(SAMPLE_CHARACTERS)).alias("text"))
-    texts = [r["text"] for r in sample.orderBy(F.xxhash64("text"), "text").limit(SAMPLE_DOCUMENTS).collect()]
+    texts = [r["text"] for r in sample.limit(SAMPLE_DOCUMENTS).collect()]
     tokenizer = _tokenizer(tokenizer_path)
     ids = [i.astype(f"<u{_width(tokenizer.size)}").tobytes() for i in tokenizer.encode(texts)]
     try:

@@ -17,13 +17,16 @@ from itertools import chain
 import numpy as np
 
 # Characters of the words kept between batches, each word counted as 20 more:
-# about 400,000 usual words, or 100 MB, for each encoder.
-KEPT_CHARACTERS = 12_000_000
+# about 300,000 usual words, or 75 MB, for each encoder.
+KEPT_CHARACTERS = 9_000_000
 # A space that is followed by white space or ends the text.
 ODD_SPACE = re.compile(r" (?:\s|\Z)")
 BEFORE_WORD = re.compile(r"(?= \S)")
 # Places inside a word where a byte-level vocabulary always ends a token.
 INSIDE_WORD = re.compile(r"(?<=[^\W\d_])(?=[.,;:!?\n])|(?<=[.,;:!?])(?=\n)|(?<=\S\n)(?=\S)")
+# Parts of texts that keep their tokens as a line of a longer text.
+LINE = re.compile(r" ?\S(?:.*\S)?", re.S)
+LINES_AT_ONCE = 100
 SPACE_PIECE = "▁"
 
 
@@ -112,10 +115,24 @@ class ByteBpe(WordEncoder):
             split.get("type") == "ByteLevel" and split.get("use_regex", True) and not split.get("add_prefix_space") and not settings["normalizer"]
         )
         self.parts = Kept()
+        self.sizes = np.array([len(t) for t in self.token_bytes()], dtype=np.int64)
         super().__init__()
 
-    def _library(self, texts: list[str]) -> list[bytes]:
-        return [array("I", e.ids).tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+    def _library(self, parts: list[str]) -> list[bytes]:
+        """The ids of parts of texts.  The library takes half the time for a
+        hundred words in one text, a line each, as for one by one; the lengths
+        of the tokens tell them apart again."""
+        encode = lambda texts: [array("I", e.ids).tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        fits = LINE.fullmatch if self.by_word else lambda part: None
+        lines = [p for p in parts if fits(p)]
+        others = [p for p in parts if not fits(p)]
+        found = dict(zip(others, encode(others)))
+        if lines:
+            raw = b"".join(encode(["\n".join(lines[i : i + LINES_AT_ONCE]) + "\n" for i in range(0, len(lines), LINES_AT_ONCE)]))
+            ends = self.sizes[np.frombuffer(raw, dtype=np.uint32)].cumsum()
+            breaks = 4 * np.searchsorted(ends, np.cumsum([len(p.encode("utf-8", "replace")) + 1 for p in lines]))
+            found.update((p, raw[a:b]) for p, a, b in zip(lines, [0, *(breaks[:-1] + 4).tolist()], breaks.tolist()))
+        return [found[p] for p in parts]
 
     def cut(self, text: str) -> list[str]:
         return super().cut(text) if self.by_word and not any(s in text for s in self.whole) else [text + " "]
@@ -123,7 +140,9 @@ class ByteBpe(WordEncoder):
     def encode_parts(self, parts: list[str]) -> list[bytes]:
         if not self.by_word:
             return self._library(parts)
-        cut = [INSIDE_WORD.split(p) if not any(s in p for s in self.whole) else [p] for p in parts]
+        joined = "\n".join(parts)
+        whole = [s for s in self.whole if s in joined]  # such parts are whole texts
+        cut = [[p] if p[1:].isalpha() or any(s in p for s in whole) else INSIDE_WORD.split(p) for p in parts]
         self.parts.add(chain.from_iterable(cut), self._library)
         return [b"".join(map(self.parts.__getitem__, c)) for c in cut]
 
