@@ -3,21 +3,28 @@ and the station analysis kept current with it.
 
 The replay stores, per stop key (journey, station, kind) and feed block, the
 last event of that block, filed under the service date of the stops it
-matches.  The latest actual is the contribution last in replay order, and a
-block read again replaces its own earlier contribution, so neither arrival
-order nor batch sizes change the result.  Each batch rewrites only the stop
-partitions of the dates it touched."""
+matches.  The latest actual is the contribution last in replay order.  Every
+block read is recorded with its batch, and only its newest batch counts, so a
+block read again replaces what it contributed before, also when it now has no
+events or is malformed.  Neither arrival order nor batch sizes change the
+result.  Copies of a block within one batch are taken to be equal.
+
+Each batch rewrites only the dates it touched, and readers see all of its dates
+change at once."""
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from railyard.functions import file_date
 from railyard.operators import analysis, feed
-from railyard.streaming.tables import (append_new, distinct_values, overwrite_partitions, path_exists,
-                                       read_or_empty, run_to_end)
+from railyard.schemas import STOPS
+from railyard.streaming.tables import DatedTable, append_new, distinct_values, overwrite_partitions, read_or_empty, run_to_end
 
 BLOCK_SCHEMA = T.StructType([T.StructField("file_name", T.StringType()), T.StructField("message_no", T.LongType()),
                              T.StructField("message", T.StringType())])
@@ -29,7 +36,12 @@ CONTRIBUTION_SCHEMA = T.StructType([
     T.StructField("kind", T.StringType()), T.StructField("file_name", T.StringType()),
     T.StructField("message_no", T.LongType()), T.StructField("location_index", T.IntegerType()),
     T.StructField("element_index", T.IntegerType()), T.StructField("actual", T.IntegerType()),
-    T.StructField("service_date", T.DateType()), T.StructField("batch_id", T.LongType())])
+    T.StructField("file_date", T.DateType()), T.StructField("service_date", T.DateType()),
+    T.StructField("batch_id", T.LongType())])
+
+READ_BLOCK_SCHEMA = T.StructType([
+    T.StructField("file_name", T.StringType()), T.StructField("message_no", T.LongType()),
+    T.StructField("file_date", T.DateType()), T.StructField("batch_id", T.LongType())])
 
 
 def read_blocks(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -82,60 +94,63 @@ def _apply(planned: DataFrame, latest: DataFrame) -> DataFrame:
     return feed.apply_actuals(planned, keyed)
 
 
-class ReplayPaths:
-    def __init__(self, root: str):
-        self.contributions = f"{root}/feed_contributions"
-        self.stops = f"{root}/stream_stops"
-        self.quarantine = f"{root}/stream_feed_quarantine"
-        self.partials = f"{root}/stream_station_partials"
-
-
 def replay_stream(spark: SparkSession, source: str, planned: DataFrame, root: str, checkpoint: str,
                   late_days: int = 0, max_files_per_trigger: int | None = None,
-                  on_dates=None) -> ReplayPaths:
+                  on_dates: Callable[[list[date], DataFrame, int], None] | None = None) -> DatedTable:
     """Replay the feed stream onto stored stops.
 
     planned holds the static planned stops.  Before the first batch the
-    stops table is the planned stops; each batch then rewrites the stop
-    partitions of the dates whose keys it touched.  on_dates(dates, stops)
-    runs after each batch with the rewritten dates."""
-    paths = ReplayPaths(root)
-    if not path_exists(spark, paths.stops):
-        overwrite_partitions(planned, paths.stops, ["service_date"])
+    stops table is the planned stops; each batch then replaces the dates
+    whose keys it touched.  on_dates(dates, stops, batch_id) runs after each
+    batch with the rewritten dates, and again if the batch is repeated."""
+    contributions, read_blocks_path, quarantine = f"{root}/feed_contributions", f"{root}/feed_blocks_read", f"{root}/stream_feed_quarantine"
+    stops = DatedTable(spark, root, "stream_stops", STOPS)
+    if not stops.current():
+        stops.replace(planned, -1)
     stop_keys = planned.select("journey_id", F.col("station_tiploc").alias("tiploc"), "service_date").distinct()
+    block = ["file_name", "message_no"]
 
-    def handle(df: DataFrame, batch_id: int) -> None:
-        blocks = feed.parse_blocks(df).persist()
+    def store_blocks(df: DataFrame, batch_id: int) -> list[date]:
+        """Store what a batch's blocks contribute; returns the service dates that change."""
+        blocks = feed.parse_blocks(df).withColumn("file_date", file_date("file_name")).persist()
         bad = feed.feed_quarantine(blocks).withColumn("file_date", file_date("file_name"))
-        append_new(bad, paths.quarantine, ["file_name", "message_no"], "file_date", batch_id)
-        contrib = _contributions(blocks, stop_keys, late_days).withColumn("batch_id", F.lit(batch_id).cast("long"))
-        block_ids = blocks.select("file_name", "message_no").distinct()
-        touched = set(distinct_values(contrib, "service_date"))
-        if path_exists(spark, paths.contributions):
-            stored = spark.read.schema(CONTRIBUTION_SCHEMA).parquet(paths.contributions)
-            earlier = stored.where(F.col("batch_id") != batch_id).join(block_ids, ["file_name", "message_no"],
-                                                                      "left_semi")
-            touched |= set(distinct_values(earlier, "service_date"))
-        if contrib.limit(1).count():
-            overwrite_partitions(contrib, paths.contributions, ["service_date", "batch_id"])
+        append_new(bad, quarantine, block, "file_date", batch_id)
+        batch = F.lit(batch_id).cast("long").alias("batch_id")
+        contributed = _contributions(blocks, stop_keys, late_days).select("*", file_date("file_name").alias("file_date"), batch)
+        overwrite_partitions(contributed, contributions, ["service_date", "batch_id"])
+        now = blocks.select(*block, "file_date").distinct()
+        overwrite_partitions(now.select("*", batch), read_blocks_path, ["file_date", "batch_id"])
+        file_dates = distinct_values(now, "file_date")
+        earlier = F.col("file_date").isin(file_dates) & (F.col("batch_id") != batch_id)
+        stored = read_or_empty(spark, contributions, CONTRIBUTION_SCHEMA)
+        touched = set(distinct_values(stored.where(F.col("batch_id") == batch_id), "service_date"))
+        again = read_or_empty(spark, read_blocks_path, READ_BLOCK_SCHEMA).where(earlier).join(now.select(*block), block, "left_semi")
+        if not again.isEmpty():
+            touched |= set(distinct_values(stored.where(earlier).join(again.select(*block).distinct(), block, "left_semi"), "service_date"))
         blocks.unpersist()
-        if not touched:
-            return
-        dates = sorted(touched)
-        all_contrib = read_or_empty(spark, paths.contributions, CONTRIBUTION_SCHEMA)
-        # A block read again replaces its earlier contribution: only its newest batch counts.
-        newest = all_contrib.groupBy("file_name", "message_no").agg(F.max("batch_id").alias("_newest"))
-        affected = (all_contrib.where(F.col("service_date").isin(dates))
-                    .join(newest, ["file_name", "message_no"])
-                    .where(F.col("batch_id") == F.col("_newest")).drop("_newest"))
-        latest = _latest(affected)
-        stops = _apply(planned.where(F.col("service_date").isin(dates)), latest)
-        overwrite_partitions(stops, paths.stops, ["service_date"])
+        return sorted(touched)
+
+    def replayed(dates: list[date]) -> DataFrame:
+        """The planned stops of the dates with the latest actuals."""
+        stored = read_or_empty(spark, contributions, CONTRIBUTION_SCHEMA).where(F.col("service_date").isin(dates))
+        read = read_or_empty(spark, read_blocks_path, READ_BLOCK_SCHEMA).where(F.col("file_date").isin(distinct_values(stored, "file_date")))
+        newest = read.groupBy(*block).agg(F.max("batch_id").alias("batch_id"))
+        latest = _latest(stored.join(newest, [*block, "batch_id"], "left_semi"))
+        return _apply(planned.where(F.col("service_date").isin(dates)), latest)
+
+    def handle(df: DataFrame, batch_id: int) -> None:
+        # A batch that stopped after its dates were switched isn't applied again.
+        dates = [day for day, (_, by) in stops.current().items() if by == batch_id]
+        if not dates:
+            dates = store_blocks(df, batch_id)
+            if not dates:
+                return
+            stops.replace(replayed(dates), batch_id)
         if on_dates is not None:
-            on_dates(dates, spark.read.parquet(paths.stops).where(F.col("service_date").isin(dates)))
+            on_dates(dates, stops.read(dates), batch_id)
 
     run_to_end(read_blocks(spark, source, max_files_per_trigger), checkpoint, handle, "feed_replay")
-    return paths
+    return stops
 
 
 PARTIAL_SCHEMA = T.StructType([
