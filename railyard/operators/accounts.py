@@ -10,22 +10,26 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from railyard.functions import simple_upper
-from railyard.operators.common import broadcast_if_small
+from railyard.operators.common import broadcast_if_small, follow_links
 from railyard.schemas import APPLICATIONS
+from railyard.session import ensure_checkpoints
 
 
-def account_directory(customers: DataFrame, admins: DataFrame, emails: DataFrame | None = None) -> DataFrame:
+def account_directory(customers: DataFrame, admins: DataFrame, emails: DataFrame | None = None,
+                      ids: DataFrame | None = None) -> DataFrame:
     """Customer and administrator accounts without hashes.
 
     emails, when given, is a one-column DataFrame of probes; an account is
     kept when its stored email equals a probe upper-cased with simple case
-    mappings, untrimmed."""
+    mappings, untrimmed.  ids, likewise, keeps the accounts with these ids."""
     cols = ["id", "email", "forename", "surname"]
     both = (customers.select(F.lit("customer").alias("role"), *cols)
             .unionByName(admins.select(F.lit("administrator").alias("role"), *cols)))
     if emails is not None:
         probes = emails.select(simple_upper(F.col(emails.columns[0])).alias("_probe")).distinct()
         both = both.join(probes, both.email == probes._probe, "left_semi")
+    if ids is not None:
+        both = both.join(ids.toDF("id"), "id", "left_semi").select("role", *cols)
     return both
 
 
@@ -70,14 +74,10 @@ def rejected_registrations(classified: DataFrame) -> DataFrame:
 # An application is absent until a valid create makes it live with that
 # create's customer as owner; it stays live until a delete by the owner.
 # Approvals and key rotations count only from the owner while live; every
-# other change does nothing.  The live periods are found a period at a time
-# for all applications together (a join and an aggregate each), then keys and
-# approval inside each period come from running windows, so no application's
-# history is gathered in one place.
-
-MAX_PERIODS = 10_000
-CHECKPOINT_EVERY = 4
-
+# other change does nothing.  Each valid create is linked to the one that would
+# open the next live period, and the periods are found by following these links.
+# Keys and approval inside each period come from running windows, so no
+# application's history is gathered in one value.
 
 def _changes(changes: DataFrame, customers: DataFrame) -> DataFrame:
     """Changes once each (a retried write repeats its seq), flagged by whether
@@ -91,45 +91,20 @@ def _changes(changes: DataFrame, customers: DataFrame) -> DataFrame:
 def live_periods(ch: DataFrame) -> DataFrame:
     """(application_id, start_seq, owner, end_seq): each period an application
     is live, from its valid create to the owner's delete (null while live)."""
-    creates = ch.where((F.col("op") == "create") & F.col("name").isNotNull() & (F.col("name") != "")
-                       & F.col("key").isNotNull() & F.col("customer_known")).select(
-        "application_id", F.col("seq").alias("c_seq"), F.col("customer_id").alias("c_owner"))
-    deletes = ch.where(F.col("op") == "delete").select(
-        "application_id", F.col("seq").alias("d_seq"), F.col("customer_id").alias("d_customer"))
-
-    def first_create(after: DataFrame | None) -> DataFrame:
-        c = creates
-        if after is not None:
-            c = c.join(after, "application_id").where(F.col("c_seq") > F.col("_after")).drop("_after")
-        return c.groupBy("application_id").agg(F.min_by(F.struct("c_seq", "c_owner"), "c_seq").alias("s")).select(
-            "application_id", F.col("s.c_seq").alias("start_seq"), F.col("s.c_owner").alias("owner"))
-
-    from pyspark import StorageLevel
-
-    from railyard.session import ensure_checkpoints
-
     ensure_checkpoints(ch.sparkSession)
-
-    def keep(df: DataFrame, step: int) -> DataFrame:
-        # Every few steps the lineage is cut with a reliable checkpoint; in
-        # between, the small step tables are only persisted.
-        if step % CHECKPOINT_EVERY == CHECKPOINT_EVERY - 1:
-            return df.checkpoint()
-        return df.persist(StorageLevel.MEMORY_AND_DISK)
-
-    periods = None
-    starts = keep(first_create(None), 0)
-    for step in range(MAX_PERIODS):
-        ends = (starts.join(deletes, "application_id")
-                .where((F.col("d_seq") > F.col("start_seq")) & (F.col("d_customer") == F.col("owner")))
-                .groupBy("application_id", "start_seq").agg(F.min("d_seq").alias("end_seq")))
-        found = keep(starts.join(ends, ["application_id", "start_seq"], "left"), step)
-        periods = found if periods is None else periods.unionByName(found)
-        closed = found.where(F.col("end_seq").isNotNull()).select("application_id", F.col("end_seq").alias("_after"))
-        starts = keep(first_create(closed), step)
-        if starts.limit(1).count() == 0:
-            return periods
-    raise RuntimeError("an application has more live periods than MAX_PERIODS")
+    owners_later = Window.partitionBy("application_id", "customer_id").orderBy(F.desc("seq")).rowsBetween(Window.unboundedPreceding, -1)
+    end = F.min(F.when(F.col("op") == "delete", F.col("seq"))).over(owners_later)
+    valid = (F.col("op") == "create") & (F.col("name") != "") & F.col("key").isNotNull() & F.col("customer_known")
+    creates = ch.where(F.col("op").isin("create", "delete")).withColumn("end_seq", end).where(valid).select(
+        "application_id", F.col("seq").alias("start_seq"), F.col("customer_id").alias("owner"), "end_seq").checkpoint()
+    # Creates and ends sorted together, latest first: the smallest create met so far is the next one.
+    marks = creates.select("application_id", "start_seq", F.col("start_seq").alias("_at"), F.col("start_seq").alias("_create")).union(
+        creates.where("end_seq is not null").select("application_id", "start_seq", "end_seq", F.lit(None).cast("long")))
+    later = Window.partitionBy("application_id").orderBy(F.desc("_at")).rowsBetween(Window.unboundedPreceding, 0)
+    links = marks.withColumn("_next", F.min("_create").over(later)).where("_create is null and _next is not null").select(
+        "application_id", "start_seq", "_next")
+    first = creates.groupBy("application_id").agg(F.min("start_seq").alias("start_seq"))
+    return creates.join(follow_links(first, links, "start_seq"), ["application_id", "start_seq"], "left_semi")
 
 
 def application_versions(changes: DataFrame, customers: DataFrame) -> DataFrame:
@@ -194,3 +169,22 @@ def customers_with_applications(customers: DataFrame, apps: DataFrame) -> DataFr
     j = customers.join(per, customers.id == per._cid, "left")
     empty = F.array().cast("array<struct<id:string,name:string,key:string,customer_id:string,approved:boolean>>")
     return j.select("id", "email", "forename", "surname", F.coalesce("applications", empty).alias("applications"))
+
+
+def application_owners(credentials: DataFrame, prompts: DataFrame, apps: DataFrame, customers: DataFrame,
+                       ids: DataFrame | None = None) -> DataFrame:
+    """Every application seen in the request and prompt logs with its owner's
+    account, how often and when last it was seen.
+
+    credentials and prompts hold application_id and ts per request and prompt.
+    Owner columns are null for unknown and deleted applications.  ids, a
+    one-column DataFrame, asks for these applications instead, seen or not."""
+    uses = credentials.select("application_id", "ts", F.lit(1).alias("_request")).union(prompts.select("application_id", "ts", F.lit(0)))
+    seen = uses.groupBy("application_id").agg(
+        F.sum("_request").alias("requests"), F.count_if(F.col("_request") == 0).alias("prompts"), F.max("ts").alias("last_seen"))
+    if ids is not None:
+        seen = ids.toDF("application_id").distinct().join(seen, "application_id", "left").fillna(0, ["requests", "prompts"])
+    known = apps.select(F.col("id").alias("application_id"), "name", "approved", "customer_id")
+    owners = customers.select(F.col("id").alias("customer_id"), "email", "forename", "surname")
+    return seen.join(known, "application_id", "left").join(owners, "customer_id", "left").select(
+        "application_id", "name", "approved", "customer_id", "email", "forename", "surname", "requests", "prompts", "last_seen")

@@ -29,6 +29,23 @@ def dimension(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     return F.broadcast(kept) if kept.limit(max_rows + 1).count() <= max_rows else kept
 
 
+def follow_links(starts: DataFrame, links: DataFrame, place: str) -> DataFrame:
+    """The starts and every place reached from them.
+
+    starts: key columns and place; links: the same columns and _next, the one
+    place that follows in the same key.  From the places known so far, links that
+    skip as many places lead to as many more; the links are then joined with
+    themselves to skip twice as many.  A chain of n places takes log2(n) steps."""
+    keys = [c for c in starts.columns if c != place]
+    links = links.checkpoint()
+    while not links.isEmpty():
+        reached = starts.join(links, [*keys, place]).select(*keys, F.col("_next").alias(place))
+        starts = starts.union(reached).checkpoint()
+        onward = links.select(*keys, F.col(place).alias("_next"), F.col("_next").alias("_after"))
+        links = links.join(onward, [*keys, "_next"]).select(*keys, place, F.col("_after").alias("_next")).checkpoint()
+    return starts
+
+
 def rank_worst_first(df: DataFrame, value: str, out: str, partition_by: list[str] | None = None) -> DataFrame:
     """rank() over the value, largest first, ties equal with gaps after them."""
     from pyspark.sql import Window

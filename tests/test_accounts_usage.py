@@ -4,6 +4,7 @@ checked against hand-worked cases and plain-Python folds of the rules."""
 from __future__ import annotations
 
 import base64
+import random
 from datetime import datetime, timedelta, timezone
 
 import pyarrow.parquet as pq
@@ -306,3 +307,63 @@ def test_application_lifecycle_cases(spark):
     versions = accounts.application_versions(changes, customers).where("application_id = 'a1'").orderBy("seq")
     assert [(r.seq, r.live, r.key, r.approved) for r in versions.collect()] == [
         (1, True, "k1", False), (5, True, "k3", True), (7, False, "k3", True), (9, True, "k5", False)]
+
+
+def test_many_live_periods_match_fold(spark):
+    """Made-up change log: applications created and deleted hundreds of times by several customers."""
+    rng = random.Random(5)
+    t0 = datetime(2026, 1, 1, tzinfo=UTC)
+    ops = ["create", "create", "delete", "delete", "approve", "rotate"]
+    log = [dict(seq=i, ts=t0 + timedelta(minutes=i), op=rng.choice(ops), application_id=f"a{rng.randrange(3)}", customer_id=f"c{rng.randrange(3)}",
+                name=rng.choice(["App", "App", "", None]), key=rng.choice([f"k{i}", f"k{i}", None])) for i in range(3000)]
+    changes = spark.createDataFrame([tuple(c.values()) for c in log], ", ".join((
+        "seq bigint, ts timestamp, op string", "application_id string, customer_id string", "name string, key string")))
+    customers = spark.createDataFrame([("c0",), ("c1",)], "id string")
+    versions = accounts.application_versions(changes, customers).collect()
+    assert sum(not v.live for v in versions) > 100
+    for until in [*range(0, 3000, 97), 2999]:
+        now = {v.application_id: v for v in sorted(versions, key=lambda v: v.seq) if v.seq <= until}
+        got = {a: (v.name, v.key, v.customer_id, v.approved) for a, v in now.items() if v.live}
+        want = fold_changes(log, {"c0", "c1"}, until=t0 + timedelta(minutes=until))
+        assert got == {a: (v["name"], v["key"], v["customer_id"], v["approved"]) for a, v in want.items()}
+
+
+def test_application_owners(spark, dataset):
+    customers = {c["id"]: c for c in _table(dataset, "customer_accounts")}
+    apps = fold_changes(_table(dataset, "application_changes"), customers)
+    uses = [(c[0], r["ts"], 0) for r in _table(dataset, "api_requests") if r["authorization"] and (c := py_credentials(r["authorization"]))]
+    uses += [(q["application_id"], q["ts"], 1) for q in _table(dataset, "query_log")]
+
+    def owner(i):
+        app = apps.get(i, {})
+        account = customers.get(app.get("customer_id"), {})
+        times = [[ts for a, ts, kind in uses if a == i and kind == k] for k in (0, 1)]
+        last = max(times[0] + times[1], default=None)
+        return (i, app.get("name"), app.get("approved"), app.get("customer_id"), account.get("email"), account.get("forename"),
+                account.get("surname"), len(times[0]), len(times[1]), last and last.replace(tzinfo=None))
+
+    assert {tuple(r) for r in account_jobs.application_owners(spark, dataset).collect()} == {owner(i) for i in {u[0] for u in uses}}
+    ids = [next(iter(apps)), "none", "none", uses[0][0]]
+    assert sorted(tuple(r) for r in account_jobs.application_owners(spark, dataset, ids=ids).collect()) == sorted(owner(i) for i in set(ids))
+
+
+def test_stale_key_usage(spark, dataset):
+    customers = {c["id"] for c in _table(dataset, "customer_accounts")}
+    changes = _table(dataset, "application_changes")
+    states = [(t, fold_changes(changes, customers, until=t)) for t in sorted({c["ts"] for c in changes})]
+    want = {}
+    for r in _table(dataset, "api_requests"):
+        cred = py_credentials(r["authorization"]) if r["authorization"] else None
+        if cred is None:
+            continue
+        now = next((s for t, s in reversed(states) if t <= r["ts"]), {}).get(cred[0])
+        if (now is None or now["key"] != cred[1]) and any(t < r["ts"] and cred[0] in s and s[cred[0]]["key"] == cred[1] for t, s in states):
+            want.setdefault((cred[0], "replaced" if now else "deleted"), []).append((r["ts"].replace(tzinfo=None), cred[1]))
+    got = {(r.application_id, r.reason): (r.requests, r.old_keys, r.first_seen, r.last_seen) for r in account_jobs.stale_key_usage(spark, dataset).collect()}
+    assert want and got == {k: (len(v), len({x for _, x in v}), min(v)[0], max(v)[0]) for k, v in want.items()}
+
+
+def test_account_directory_by_id(spark, dataset):
+    row = _table(dataset, "customer_accounts")[0]
+    got = account_jobs.account_directory(spark, dataset, ids=[row["id"], "none"]).collect()
+    assert [tuple(r) for r in got] == [("customer", row["id"], row["email"], row["forename"], row["surname"])]
