@@ -7,7 +7,10 @@ leaves a few templates to compare, often none.
 
 Notices also stand inside longer lines and paragraphs.  Wherever a text shares
 enough word pairs with a template within the template's length, that window is
-compared too; of windows that overlap, only the most alike counts.
+compared too.  Of passages and windows that overlap, the one that shares the
+most word pairs with its template counts, so a notice "version 2 or later" isn't
+taken for one of version 2 or 3.  A notice that is denied ("not released under")
+doesn't count.
 
 Defined cases: a null or empty text has no license; of templates equally alike
 the first listed one counts; the same license in several passages is reported
@@ -25,6 +28,27 @@ from pyspark.sql import DataFrame
 
 from railyard.session import ship_package
 
+# GNU licenses: SPDX identifier, name and version.
+GNU = (
+    ("GPL-2.0", "General", "2"), ("GPL-3.0", "General", "3"), ("LGPL-2.0", "Library General", "2"), ("LGPL-2.1", "Lesser General", "2.1"),
+    ("LGPL-3.0", "Lesser General", "3"), ("AGPL-3.0", "Affero General", "3"),
+)
+GNU_NOTICES = (
+    ("", "This work is licensed under the GNU {} Public License, version {}."),
+    ("-or-later", "This work is licensed under the GNU {} Public License, version {} or later."),
+    ("", "This program is free software; you can redistribute it and/or modify it under the terms of the GNU {} Public License as published by the Free Software Foundation; version {} of the License."),
+    ("-or-later", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU {} Public License as published by the Free Software Foundation, either version {} of the License, or (at your option) any later version."),
+)
+# Creative Commons licenses: the parts of their identifiers and their names.
+CREATIVE_COMMONS = (
+    ("BY", "Attribution"), ("BY-SA", "Attribution-ShareAlike"), ("BY-NC", "Attribution-NonCommercial"), ("BY-ND", "Attribution-NoDerivatives"),
+    ("BY-NC-SA", "Attribution-NonCommercial-ShareAlike"), ("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives"),
+)
+BSD = (
+    "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:",
+    "Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer. Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer in the documentation and/or other materials provided with the distribution.",
+    "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission.",
+)
 # Notices by SPDX identifier, in the wording their publishers ask for or that
 # is common in texts.
 TEMPLATES = (
@@ -33,26 +57,24 @@ TEMPLATES = (
     ("MIT", "Released under the MIT License."),
     ("MIT", "Licensed under the MIT License."),
     ("MIT", 'Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the "Software"), to deal in the Software without restriction, including without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the Software is furnished to do so, subject to the following conditions:'),
-    ("GPL-2.0", "This work is licensed under the GNU General Public License, version 2."),
-    ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
-    ("GPL-3.0-or-later", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version."),
-    ("LGPL-3.0", "This work is licensed under the GNU Lesser General Public License, version 3."),
-    ("AGPL-3.0", "This work is licensed under the GNU Affero General Public License, version 3."),
+    ("ISC", "Licensed under the ISC License."),
+    ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies."),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
-    ("BSD", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:"),
+    ("BSD", BSD[0]),
+    ("BSD-2-Clause", "Licensed under the BSD 2-Clause License."),
+    ("BSD-2-Clause", " ".join(BSD[:2])),
+    ("BSD-3-Clause", "Licensed under the BSD 3-Clause License."),
+    ("BSD-3-Clause", " ".join(BSD)),
+    ("Unlicense", "This is free and unencumbered software released into the public domain."),
     ("CC0-1.0", "Released into the public domain under CC0 1.0."),
-    ("CC-BY-4.0", "Licensed under CC BY 4.0."),
-    ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
-    ("CC-BY-ND-4.0", "Licensed under CC BY-ND 4.0."),
-    ("CC-BY-NC-SA-4.0", "Licensed under CC BY-NC-SA 4.0."),
-    ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
-    ("CC-BY-SA-4.0", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."),
-    ("CC-BY-NC-4.0", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License."),
+    *((name + later, notice.format(kind, version)) for name, kind, version in GNU for later, notice in GNU_NOTICES),
+    *((f"CC-{part}-{v}", f"Licensed under CC {part} {v}.") for v in ("4.0", "3.0") for part, _ in CREATIVE_COMMONS),
+    *((f"CC-{part}-4.0", f"This work is licensed under a Creative Commons {name} 4.0 International License.") for part, name in CREATIVE_COMMONS),
+    *((f"CC-{part}-3.0", f"This work is licensed under a Creative Commons {name} 3.0 Unported License.") for part, name in CREATIVE_COMMONS),
 )
+DENIALS = {"not", "never"}
 MIN_DICE = 0.8
 WORDS = re.compile(r"[a-z0-9]+")
-PARAGRAPHS = re.compile(r"\n[^\S\n]*\n\s*")
 
 
 def normalised(text: str) -> list[str]:
@@ -71,74 +93,73 @@ class Templates:
     def __init__(self, templates: tuple[tuple[str, str], ...], min_dice: float):
         self.min_dice = min_dice
         self.sets = [(name, pairs(normalised(text))) for name, text in templates]
-        sizes = [len(s) for _, s in self.sets]
         # 2 * shared / (a + b) >= d with shared <= min(a, b) bounds a by b.
-        self.widest = (2 - min_dice) / min_dice
-        self.smallest, self.largest = min(sizes) / self.widest, max(sizes) * self.widest
+        self.widest = (2 - min_dice) / min_dice + 1e-9  # rounding must not exclude the limit itself
         self.known: dict[tuple[str, str], list[int]] = {}  # the templates that hold a pair
         for number, (_, held) in enumerate(self.sets):
             for pair in held:
                 self.known.setdefault(pair, []).append(number)
 
-    def passages(self, text: str) -> Iterator[str]:
-        """Lines, then paragraphs of several lines, then the whole text."""
-        yield from text.split("\n")
-        if "\n" in text:
-            paragraphs = PARAGRAPHS.split(text)
-            yield from (p for p in paragraphs if "\n" in p)
-            if len(paragraphs) > 1:
-                yield text
-
-    def windows(self, text: str) -> Iterator[tuple[str, float]]:
-        """Names and scores of the notices inside a text, wherever they stand."""
-        words = normalised(text)
+    def passages(self, text: str) -> tuple[list[str], list[tuple[int, int]]]:
+        """The words of a text, and where its lines, its paragraphs of several
+        lines and the whole text begin and end among them."""
+        words: list[str] = []
+        lines, paragraphs, begun = [], [], None
+        for line in text.split("\n"):
+            start = len(words)
+            words += normalised(line)
+            lines.append((start, len(words)))
+            if not line.strip():
+                begun = None
+            elif begun is None:
+                begun = start
+                paragraphs.append((start, len(words)))
+            else:
+                paragraphs[-1] = (begun, len(words))
+        return words, list(dict.fromkeys([*lines, *paragraphs, (0, len(words))]))
+
+    def alike(self, text: str) -> Iterator[tuple[int, float, int, int, int, bool]]:
+        """Passages and windows that are like a template: minus the number of
+        shared pairs, minus the score, template, first and last pair, and
+        whether the notice is denied."""
+        words, passages = self.passages(text)
         own = list(zip(words, words[1:]))
+        sized = [(start, end - 1, len(set(own[start : end - 1]))) for start, end in passages if end - start > 1]
         places: dict[int, list[int]] = {}
         for at, pair in enumerate(own):
             if pair in self.known:
                 for number in self.known[pair]:
                     places.setdefault(number, []).append(at)
-        alike = []
         for number, shared in places.items():
             held = self.sets[number][1]
             least = math.ceil(len(held) / self.widest)
-            for n, start in enumerate(shared[: len(shared) - least + 1] if len(shared) >= least else ()):
-                if shared[n + least - 1] >= start + len(held):
+            if len(shared) < least:
+                continue
+            spans = {(start, end) for start, end, size in sized if least <= size <= len(held) * self.widest}
+            for n, start in enumerate(shared[: len(shared) - least + 1]):
+                if shared[n + least - 1] < start + len(held):
+                    spans.add((start, shared[bisect_left(shared, start + len(held), n) - 1] + 1))
+            for start, end in spans:
+                if bisect_left(shared, end) - bisect_left(shared, start) < least:
                     continue
-                end = shared[bisect_left(shared, start + len(held), n) - 1] + 1
                 window = set(own[start:end])
-                dice = 2 * len(window & held) / (len(window) + len(held))
+                both = len(window & held)
+                dice = 2 * both / (len(window) + len(held))
                 if dice >= self.min_dice:
-                    alike.append((-dice, number, start, end))
-        taken = bytearray(len(own))
-        for dice, number, start, end in sorted(alike):
-            if not any(taken[start:end]):
-                taken[start:end] = b"\1" * (end - start)
-                yield self.sets[number][0], -dice
+                    yield -both, -dice, number, start, end, not DENIALS.isdisjoint(words[max(start - 1, 0) : start + 1])
 
     def scan(self, text: str) -> dict[str, float]:
         """License names found in a text, with their best score."""
         found: dict[str, float] = {}
-        for passage in self.passages(text):
-            # Fewer characters than pairs, or far more than words have, can't fit.
-            if len(passage) < 2 * self.smallest:
-                continue
-            words = normalised(passage)
-            if len(words) - 1 < self.smallest:
-                continue
-            own = pairs(words)
-            if len(own) > self.largest or self.known.keys().isdisjoint(own):
+        taken: list[tuple[int, int]] = []
+        for _, dice, number, start, end, denied in sorted(self.alike(text)):
+            at = bisect_left(taken, (start + 1, 0))
+            if (at and taken[at - 1][1] > start) or (at < len(taken) and taken[at][0] < end):
                 continue
-            best, name = 0.0, None
-            for template, held in self.sets:
-                if len(held) <= len(own) * self.widest and len(own) <= len(held) * self.widest:
-                    dice = 2 * len(own & held) / (len(own) + len(held))
-                    if dice > best:
-                        best, name = dice, template
-            if best >= self.min_dice:
-                found[name] = max(best, found.get(name, 0.0))
-        for name, dice in self.windows(text):
-            found[name] = max(dice, found.get(name, 0.0))
+            taken.insert(at, (start, end))
+            if not denied:
+                name = self.sets[number][0]
+                found[name] = max(-dice, found.get(name, 0.0))
         return found
 
 
