@@ -38,27 +38,22 @@ def constraint_violations(df: DataFrame, table: str, rules: TableRules | None =
     """Rows breaking the table's rules: (table, rule, column, value, rows).
 
     Not-null and length findings group by offending value; key findings
-    group by the repeated key.  One pass per rule kind, each an aggregate."""
+    group by the repeated key.  One pass over the rows checks all rules."""
     rules = rules or RULES[table]
-    parts = []
-    for c in rules.not_null:
-        parts.append(df.where(F.col(c).isNull()).agg(F.count(F.lit(1)).alias("rows")).where("rows > 0").select(
-            F.lit("not_null").alias("rule"), F.lit(c).alias("column"), F.lit(None).cast("string").alias("value"),
-            "rows"))
-    for c, n in rules.max_length.items():
-        parts.append(df.where(F.char_length(c) > n).groupBy(F.col(c).cast("string").alias("value")).agg(
-            F.count(F.lit(1)).alias("rows")).select(F.lit(f"max_length_{n}").alias("rule"), F.lit(c).alias("column"),
-                                                    "value", "rows"))
-    keyed = [("primary_key", rules.primary_key)] + [("unique", (c,)) for c in rules.unique]
-    for rule, cols in keyed:
-        if not cols:
-            continue
-        value = F.concat_ws("|", *[F.col(c).cast("string") for c in cols])
-        parts.append(df.where(reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in cols]))
-                     .groupBy(value.alias("value")).agg(F.count(F.lit(1)).alias("rows")).where("rows > 1")
-                     .select(F.lit(rule).alias("rule"), F.lit(",".join(cols)).alias("column"), "value", "rows"))
-    out = reduce(DataFrame.unionByName, parts)
-    return out.select(F.lit(table).alias("table"), "rule", "column", "value", F.col("rows").cast("long"))
+
+    def finding(rule: str, column: str, broken: F.Column, value: F.Column) -> F.Column:
+        return F.when(broken, F.struct(F.lit(rule).alias("rule"), F.lit(column).alias("column"), value.cast("string").alias("value")))
+
+    found = [finding("not_null", c, F.col(c).isNull(), F.lit(None)) for c in rules.not_null]
+    found += [finding(f"max_length_{n}", c, F.char_length(c) > n, F.col(c)) for c, n in rules.max_length.items()]
+    # Every key is counted; only repeated ones break a rule.
+    for rule, cols in [("primary_key", rules.primary_key)] + [("unique", (c,)) for c in rules.unique]:
+        if cols:
+            whole = reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in cols])
+            found.append(finding(rule, ",".join(cols), whole, F.concat_ws("|", *[F.col(c).cast("string") for c in cols])))
+    counted = df.select(F.inline(F.array_compact(F.array(*found)))).groupBy("rule", "column", "value").agg(F.count(F.lit(1)).alias("rows"))
+    broken = counted.where(~F.col("rule").isin("primary_key", "unique") | (F.col("rows") > 1))
+    return broken.select(F.lit(table).alias("table"), "rule", "column", "value", "rows")
 
 
 def orphans(child: DataFrame, child_key: str, parent: DataFrame, parent_key: str, relation: str) -> DataFrame:

@@ -109,8 +109,13 @@ def station_analysis_corrected(spark: SparkSession, data_dir: str) -> DataFrame:
     return analysis.station_analysis(st, replayed_stops_frame(job, planned, late_days=1), wrap_midnight=True)
 
 
-def stations_build(spark: SparkSession, data_dir: str) -> DataFrame:
-    return write_stations(Job.open(spark, data_dir))
+def stations_build(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
+    """The stations table.  Rejected records are stored with their reason in
+    station_rejects; with strict, an unmatched record fails the job instead."""
+    job = Job.open(spark, data_dir)
+    built = write_stations(job, quarantine=not strict)
+    store.write_table(station_rejects(spark, data_dir), job.store, "station_rejects")
+    return built
 
 
 def station_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -118,8 +123,13 @@ def station_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     return stations.station_rejects(job.raw("station_list"), job.raw("location_codes"))
 
 
-def timetable_journeys_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    return public_journeys(write_journeys(Job.open(spark, data_dir)))
+def timetable_journeys_load(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
+    """The journeys table.  Bad rows are stored with their reason in
+    timetable_quarantine; with strict, a bad boolean fails the load instead."""
+    job = Job.open(spark, data_dir)
+    loaded = write_journeys(job, quarantine=not strict)
+    store.write_table(timetable_quarantine(spark, data_dir), job.store, "timetable_quarantine")
+    return public_journeys(loaded)
 
 
 def timetable_stops_load(spark: SparkSession, data_dir: str) -> DataFrame:

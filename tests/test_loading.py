@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from railyard.operators import backup
@@ -10,6 +11,7 @@ from railyard.plans import loading, rail
 from railyard.plans.context import Job
 from railyard.sources import store
 from tests import golden
+from tests.conftest import rows_of
 
 
 def contents(spark, folder, names):
@@ -94,3 +96,14 @@ def test_profile(spark, service):
     found = {tuple(r)[:2]: tuple(r)[2:] for r in backup.profile({n: service[n] for n in ("customers", "applications")}).collect()}
     assert found["customers", "email"] == (2, 0, 2) and found["customers", "surname"] == (2, 1, 1) and found["customers", "hash"] == (2, 0, 1)
     assert found["applications", "approved"] == (0, 0, 0) and len(found) == 10
+
+
+def test_loads_store_what_they_reject(spark, odd):
+    """Rejects are kept beside the loaded table; a strict load fails instead."""
+    job = Job.open(spark, odd)
+    for load, rejects in ((rail.stations_build, rail.station_rejects), (rail.timetable_journeys_load, rail.timetable_quarantine)):
+        assert load(spark, odd).count()
+        stored = store.read_table(spark, job.store, rejects.__name__)
+        assert stored.count() and rows_of(stored) == rows_of(rejects(spark, odd))
+    with pytest.raises(PySparkException, match="strict"):
+        rail.timetable_journeys_load(spark, odd, strict=True)

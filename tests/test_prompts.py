@@ -23,7 +23,7 @@ STATEMENTS = {
     10: ("select 1 / (rank - rank) from stations_analysis", None),
     11: ("select reflect('java.lang.System', 'getProperty', 'user.home') from stations", None),
     12: ("select tiploc from stations where tiploc = 'none'", []),
-    13: ("select tiploc from stations where", None),
+    13: ("select tiploc from stations where (", None),
 }
 
 
