@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from railyard.operators.analysis import journey_punctuality, with_delay
+from railyard.session import ensure_checkpoints
 
 
 def arrival_forecast(journeys: DataFrame, stops: DataFrame, first_date: date) -> DataFrame:
@@ -20,6 +21,7 @@ def arrival_forecast(journeys: DataFrame, stops: DataFrame, first_date: date) ->
     reported.  Without earlier trains of a kind, the median of all is used, and
     without any, no gain.  Medians suit the delays' long tail and are exact, so
     the same input gives the same forecast."""
+    ensure_checkpoints(stops.sparkSession)
     delays = with_delay(stops)
     left = F.when(F.col("stop_type") == "OR", F.col("delay_seconds"))
     known = delays.groupBy("journey_id").agg(F.max(left).alias("origin_delay"), F.round(F.log2(F.count(F.lit(1)))).alias("length"))
@@ -27,7 +29,7 @@ def arrival_forecast(journeys: DataFrame, stops: DataFrame, first_date: date) ->
     trains = arrived.select("journey_id", "service_date", "destination_delay").join(known, "journey_id").select(
         "journey_id", "service_date", "destination_delay", "length", F.coalesce("origin_delay", F.lit(0)).alias("left_with"),
         F.col("origin_delay").isNotNull().alias("reported"),
-    )
+    ).checkpoint()
     past = trains.where(F.col("service_date") < F.lit(first_date)).withColumn("gain", F.col("destination_delay") - F.col("left_with"))
     by_kind = past.groupBy("reported", "length").agg(F.median("gain").alias("kind_gain"))
     overall = past.agg(F.median("gain").alias("any_gain"))

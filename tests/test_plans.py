@@ -32,6 +32,11 @@ def test_replay_parses_once_and_hash_aggregates(job):
     assert replay_aggs and all("HashAggregate" in line for line in replay_aggs)
 
 
+def test_forecast_replays_the_feed_before_it_starts(spark, sf_small):
+    # Else every pass over the stops parses the whole feed again.
+    assert "from_xml(" not in plan_of(rail.arrival_forecast(spark, sf_small))
+
+
 def test_feed_scan_reads_needed_columns_only(job):
     plan = plan_of(rail.replayed_stops_frame(job))
     scans = [line for line in plan.splitlines() if "feed_messages" in line and "ReadSchema" in line]
