@@ -24,7 +24,7 @@ from pyspark.sql import types as T
 from railyard.functions import file_date
 from railyard.operators import analysis, feed
 from railyard.schemas import STOPS
-from railyard.streaming.tables import DatedTable, append_new, distinct_values, overwrite_partitions, read_or_empty, run_to_end
+from railyard.streaming.tables import DatedTable, append_new, distinct_values, overwrite_partitions, read_or_empty, run_to_end, written_once
 
 BLOCK_SCHEMA = T.StructType([T.StructField("file_name", T.StringType()), T.StructField("message_no", T.LongType()),
                              T.StructField("message", T.StringType())])
@@ -51,17 +51,22 @@ def read_blocks(spark: SparkSession, source: str, max_files_per_trigger: int | N
     return reader.parquet(source)
 
 
-def events_stream(spark: SparkSession, source: str, events_path: str, quarantine_path: str, checkpoint: str,
+def _parsed(df: DataFrame) -> DataFrame:
+    """A batch's blocks with their file date; the text is kept only of those not used."""
+    return feed.parse_blocks(df).withColumn("message", F.when(F.col("status") != "ok", F.col("message"))).withColumn(
+        "file_date", file_date("file_name"))
+
+
+def events_stream(spark: SparkSession, source: str, root: str, events_path: str, quarantine_path: str, checkpoint: str,
                   max_files_per_trigger: int | None = None) -> None:
     """Parse blocks as they arrive: time events and quarantined blocks are
     appended once each, whatever the batches and restarts."""
     def handle(df: DataFrame, batch_id: int) -> None:
-        blocks = feed.parse_blocks(df).persist()
-        events = feed.time_events(blocks).withColumn("file_date", file_date("file_name"))
-        append_new(events, events_path, EVENT_KEYS, "file_date", batch_id)
-        bad = feed.feed_quarantine(blocks).withColumn("file_date", file_date("file_name"))
-        append_new(bad, quarantine_path, ["file_name", "message_no"], "file_date", batch_id)
-        blocks.unpersist()
+        with written_once(_parsed(df), root) as blocks:
+            events = feed.time_events(blocks).withColumn("file_date", file_date("file_name"))
+            append_new(events, events_path, EVENT_KEYS, "file_date", batch_id)
+            bad = feed.feed_quarantine(blocks).withColumn("file_date", file_date("file_name"))
+            append_new(bad, quarantine_path, ["file_name", "message_no"], "file_date", batch_id)
     run_to_end(read_blocks(spark, source, max_files_per_trigger), checkpoint, handle, "feed_events")
 
 
