@@ -115,9 +115,8 @@ def replay_stream(spark: SparkSession, source: str, planned: DataFrame, root: st
     stop_keys = planned.select("journey_id", F.col("station_tiploc").alias("tiploc"), "service_date").distinct()
     block = ["file_name", "message_no"]
 
-    def store_blocks(df: DataFrame, batch_id: int) -> list[date]:
-        """Store what a batch's blocks contribute; returns the service dates that change."""
-        blocks = feed.parse_blocks(df).withColumn("file_date", file_date("file_name")).persist()
+    def store_blocks(blocks: DataFrame, batch_id: int) -> list[date]:
+        """Store what a batch's parsed blocks contribute; returns the service dates that change."""
         bad = feed.feed_quarantine(blocks).withColumn("file_date", file_date("file_name"))
         append_new(bad, quarantine, block, "file_date", batch_id)
         batch = F.lit(batch_id).cast("long").alias("batch_id")
@@ -132,7 +131,6 @@ def replay_stream(spark: SparkSession, source: str, planned: DataFrame, root: st
         again = read_or_empty(spark, read_blocks_path, READ_BLOCK_SCHEMA).where(earlier).join(now.select(*block), block, "left_semi")
         if not again.isEmpty():
             touched |= set(distinct_values(stored.where(earlier).join(again.select(*block).distinct(), block, "left_semi"), "service_date"))
-        blocks.unpersist()
         return sorted(touched)
 
     def replayed(dates: list[date]) -> DataFrame:
@@ -147,7 +145,8 @@ def replay_stream(spark: SparkSession, source: str, planned: DataFrame, root: st
         # A batch that stopped after its dates were switched isn't applied again.
         dates = [day for day, (_, by) in stops.current().items() if by == batch_id]
         if not dates:
-            dates = store_blocks(df, batch_id)
+            with written_once(_parsed(df), root) as blocks:
+                dates = store_blocks(blocks, batch_id)
             if not dates:
                 return
             stops.replace(replayed(dates), batch_id)
