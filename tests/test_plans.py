@@ -37,6 +37,11 @@ def test_forecast_replays_the_feed_before_it_starts(spark, sf_small):
     assert "from_xml(" not in plan_of(rail.arrival_forecast(spark, sf_small))
 
 
+def test_root_name_is_looked_for_once_per_block(job):
+    plan = plan_of(rail.feed_blocks(job))
+    assert plan.count("<([A-Za-z_]") == 1
+
+
 def test_feed_scan_reads_needed_columns_only(job):
     plan = plan_of(rail.replayed_stops_frame(job))
     scans = [line for line in plan.splitlines() if "feed_messages" in line and "ReadSchema" in line]
