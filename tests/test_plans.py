@@ -3,6 +3,8 @@ aggregation for the replay, one XML parse, pruned scans and no Python UDFs."""
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from railyard.operators import analysis
@@ -42,6 +44,11 @@ def test_root_name_is_looked_for_once_per_block(job):
     assert plan.count("<([A-Za-z_]") == 1
 
 
+def test_request_labels_shuffle_no_headers(spark, sf_small):
+    plan = accounts.request_classification(spark, sf_small)._jdf.queryExecution().optimizedPlan().toString()
+    assert not re.search(r"[\[ ]authorization#\d+[,\]]", plan)
+
+
 def test_feed_scan_reads_needed_columns_only(job):
     plan = plan_of(rail.replayed_stops_frame(job))
     scans = [line for line in plan.splitlines() if "feed_messages" in line and "ReadSchema" in line]
