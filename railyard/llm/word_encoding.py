@@ -22,8 +22,12 @@ KEPT_CHARACTERS = 9_000_000
 # A space that is followed by white space or ends the text.
 ODD_SPACE = re.compile(r" (?:\s|\Z)")
 BEFORE_WORD = re.compile(r"(?= \S)")
-# Places inside a word where a byte-level vocabulary always ends a token.
-INSIDE_WORD = re.compile(r"(?<=[^\W\d_])(?=[.,;:!?\n])|(?<=[.,;:!?])(?=\n)|(?<=\S\n)(?=\S)")
+# Stands between words that are cut at once: no text that can be encoded has it.
+BREAK = "\ud800"
+# Places where a byte-level vocabulary always ends a token: between words, and
+# inside them around line breaks and between a letter or digit and a symbol.  An
+# apostrophe may belong to the letters after it.
+WORD_PARTS = re.compile(f"(?={BREAK})" r"|(?<=[^\W_])(?=[!-&(-/:-@\[-`{-~\n])|(?<=[.,;:!?])(?=\n)|(?<=\S\n)(?=\S)")
 # Parts of texts that keep their tokens as a line of a longer text.
 LINE = re.compile(r" ?\S(?:.*\S)?", re.S)
 LINES_AT_ONCE = 100
@@ -115,18 +119,27 @@ class ByteBpe(WordEncoder):
             split.get("type") == "ByteLevel" and split.get("use_regex", True) and not split.get("add_prefix_space") and not settings["normalizer"]
         )
         self.parts = Kept()
+        self.spelling = {b: c for c, b in _byte_characters().items() if b != ord("\n")}
         self.sizes = np.array([len(t) for t in self.token_bytes()], dtype=np.int64)
         super().__init__()
 
     def _library(self, parts: list[str]) -> list[bytes]:
-        """The ids of parts of texts.  The library takes half the time for a
-        hundred words in one text, a line each, as for one by one; the lengths
-        of the tokens tell them apart again."""
+        """The ids of parts of texts.
+
+        Letters alone are never cut up, so they go straight to the vocabulary's
+        merges, which takes less than half the time.  For the others, the library
+        takes half the time for a hundred words in one text, a line each, as for
+        one by one; the lengths of the tokens tell them apart again."""
         encode = lambda texts: [array("I", e.ids).tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
         fits = LINE.fullmatch if self.by_word else lambda part: None
-        lines = [p for p in parts if fits(p)]
-        others = [p for p in parts if not fits(p)]
-        found = dict(zip(others, encode(others)))
+        letters = [p for p in parts if p.removeprefix(" ").isalpha()] if self.by_word else []
+        spelled = "\n".join(letters).encode().decode("latin-1").translate(self.spelling).split("\n")
+        merge = self.tokenizer.model.tokenize
+        found = {p: array("I", [t.id for t in merge(s)]).tobytes() for p, s in zip(letters, spelled)}
+        rest = [p for p in parts if p not in found]
+        lines = [p for p in rest if fits(p)]
+        others = [p for p in rest if not fits(p)]
+        found.update(zip(others, encode(others)))
         if lines:
             raw = b"".join(encode(["\n".join(lines[i : i + LINES_AT_ONCE]) + "\n" for i in range(0, len(lines), LINES_AT_ONCE)]))
             ends = self.sizes[np.frombuffer(raw, dtype=np.uint32)].cumsum()
@@ -140,11 +153,23 @@ class ByteBpe(WordEncoder):
     def encode_parts(self, parts: list[str]) -> list[bytes]:
         if not self.by_word:
             return self._library(parts)
-        joined = "\n".join(parts)
+        joined = BREAK + BREAK.join(parts)
         whole = [s for s in self.whole if s in joined]  # such parts are whole texts
-        cut = [[p] if p[1:].isalpha() or any(s in p for s in whole) else INSIDE_WORD.split(p) for p in parts]
-        self.parts.add(chain.from_iterable(cut), self._library)
-        return [b"".join(map(self.parts.__getitem__, c)) for c in cut]
+        if whole:
+            texts = [p for p in parts if any(s in p for s in whole)]
+            words = list(set(parts).difference(texts))
+            found = dict(zip(texts, self._library(texts))) | dict(zip(words, self.encode_parts(words)))
+            return [found[p] for p in parts]
+        # All words are cut by one call and their ids joined by another: calls for
+        # each word would take longer than the library.
+        cut = WORD_PARTS.split(joined)[1:]
+        first = np.flatnonzero([c[0] == BREAK for c in cut])
+        cut = [c.lstrip(BREAK) for c in cut]
+        self.parts.add(cut, self._library)
+        ids = [self.parts[c] for c in cut]
+        ends = np.cumsum([0, *map(len, ids)])
+        starts, raw = ends[first].tolist(), b"".join(ids)
+        return [raw[a:b] for a, b in zip(starts, [*starts[1:], len(raw)])]
 
     def token_bytes(self) -> list[bytes]:
         byte = _byte_characters()

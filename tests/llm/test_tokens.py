@@ -44,6 +44,24 @@ def test_words_encode_like_whole_texts(special):
     assert [ids.tolist() for ids in ByteBpe(BYTES, special).encode(texts)] == want
 
 
+def test_symbols_beside_words_are_encoded_once():
+    words = ["night", "night###", "night***", "'night'", "don't", "x's,", "4,5", "a\nb", "²a", "日本,", "e\u0301a."]
+    texts = [" ".join(words), "night*** night### night,", "\0night \0", "it's(night)[0] <|endoftext|>"]
+    encoder = ByteBpe(BYTES, special=True)
+    library = tokenizer(True)
+    assert [ids.tolist() for ids in encoder.encode(texts)] == [library.encode(t, add_special_tokens=False).ids for t in texts]
+    encoder = ByteBpe(BYTES, special=True)
+    encoder.encode(["night night### night*** night,"])
+    assert set(encoder.parts) == {"night", " night", "###", "***", ","}
+
+
+def test_every_letter_stays_in_its_word():
+    letters = [chr(c) for c in range(0x110000) if chr(c).isalpha()]
+    texts = [" ".join(c + "a" + c + "-" for c in letters[i : i + 100]) for i in range(0, len(letters), 700)]
+    want = [e.ids for e in tokenizer(True).encode_batch_fast(texts, add_special_tokens=False)]
+    assert [ids.tolist() for ids in ByteBpe(BYTES, special=True).encode(texts)] == want
+
+
 def test_pieces_encode_like_whole_texts():
     texts = [t or "" for t in TEXTS] + random_texts(2000)
     found = Pieces(PIECES).encode([" " + t if t else "" for t in texts])
