@@ -6,7 +6,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import FloatType, StructField, StructType
+from pyspark.sql.types import BooleanType, FloatType, IntegralType, StructField, StructType
 
 from railyard.functions.columns import format_time, time_of_day
 from railyard.schemas import ACTUAL_COLUMNS, APPLICATIONS, CUSTOMERS, JOURNEYS, STATIONS, STATIONS_ANALYSIS, STOP_TIME_COLUMNS, STOPS
@@ -60,16 +60,22 @@ def restore(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def profile(tables: dict[str, DataFrame]) -> DataFrame:
     """Per table and column: rows, nulls, and different non-null values.
 
-    Each table is read once.  Equal values are counted together before the
-    shuffle, so a column with few values costs little whatever its skew."""
+    Numbers and flags are counted as numbers and all else as text, each kind in
+    one pass.  Equal values are counted together before the shuffle, so a column
+    with few values costs little whatever its skew."""
     parts = []
     for name, df in tables.items():
-        cells = F.array(*(F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value")) for c in df.columns))
-        values = df.select(F.inline(cells)).groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n"))
-        counts = values.groupBy("column_name").agg(
-            F.sum("n").alias("rows"), F.sum(F.when(F.col("value").isNull(), F.col("n")).otherwise(0)).alias("nulls"),
-            F.count("value").alias("distinct_values"))
-        columns = df.sparkSession.createDataFrame([(name, c) for c in df.columns], "table_name string, column_name string")
-        parts.append(columns.join(counts, "column_name", "left").select("table_name", "column_name", *(
-            F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("rows", "nulls", "distinct_values"))))
+        numbers = [f.name for f in df.schema.fields if isinstance(f.dataType, (IntegralType, BooleanType))]
+        for kind, names in (("long", numbers), ("string", [c for c in df.columns if c not in numbers])):
+            if not names:
+                continue
+            cells = F.posexplode(F.array(*(F.col(c).cast(kind) for c in names))).alias("place", "value")
+            values = df.select(cells).groupBy("place", "value").agg(F.count(F.lit(1)).alias("n"))
+            counts = values.groupBy("place").agg(
+                F.sum("n").alias("rows"), F.sum(F.when(F.col("value").isNull(), F.col("n")).otherwise(0)).alias("nulls"),
+                F.count("value").alias("distinct_values"))
+            columns = df.sparkSession.createDataFrame(
+                [(name, c, place) for place, c in enumerate(names)], "table_name string, column_name string, place int")
+            parts.append(columns.join(counts, "place", "left").select("table_name", "column_name", *(
+                F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("rows", "nulls", "distinct_values"))))
     return reduce(DataFrame.union, parts)
