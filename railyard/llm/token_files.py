@@ -36,7 +36,7 @@ from pyspark import SparkFiles, TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from railyard.llm.word_encoding import ByteBpe
+from railyard.llm.word_encoding import ByteBpe, text_runs
 from railyard.session import ship_package
 
 MAGIC = b"TOKENS01"
@@ -159,8 +159,8 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_path: str, end_id:
         end = np.array([end_id], dtype=f"<u{width}")
         files, out = [], None
         for batch in batches:
-            for start in range(0, batch.num_rows, 256):
-                part = batch.slice(start, 256)
+            for run in text_runs(batch.column(1)):
+                part = batch.slice(*run)
                 for doc_id, ids in zip(part.column(0).to_pylist(), tokenizer.encode(part.column(1).to_pylist())):
                     out = out or _Writer(folder, dictionary, width)
                     out.add(doc_id, compressor.compress(np.r_[ids.astype(end.dtype), end].tobytes()), len(ids) + 1)

@@ -11,23 +11,28 @@ import json
 import os
 import re
 from array import array
-from collections.abc import Callable, Iterable
+from collections.abc import Iterator
 from itertools import chain
 
 import numpy as np
-
-# Characters of the words kept between batches, each word counted as 20 more:
-# about 300,000 usual words, or 75 MB, for each encoder.
-KEPT_CHARACTERS = 9_000_000
+import pyarrow as pa
+import pyarrow.compute as pc
+
+# Text whose words are encoded together, each distinct one once.
+TEXT_BYTES = 4 << 20
+# Characters of the words kept from one run of texts to the next, each word
+# counted as 20 more: about 200,000 usual words, or 50 MB, for each encoder.
+KEPT_CHARACTERS = 6_000_000
 # A space that is followed by white space or ends the text.
 ODD_SPACE = re.compile(r" (?:\s|\Z)")
 BEFORE_WORD = re.compile(r"(?= \S)")
-# Stands between words that are cut at once: no text that can be encoded has it.
-BREAK = "\ud800"
-# Places where a byte-level vocabulary always ends a token: between words, and
-# inside them around line breaks and between a letter or digit and a symbol.  An
-# apostrophe may belong to the letters after it.
-WORD_PARTS = re.compile(f"(?={BREAK})" r"|(?<=[^\W_])(?=[!-&(-/:-@\[-`{-~\n])|(?<=[.,;:!?])(?=\n)|(?<=\S\n)(?=\S)")
+# Stand between words, and between a word's parts, when all are cut at once.
+# Texts that hold them are encoded whole.
+BREAK, PART = "\0", "\1"
+# Places where a byte-level vocabulary always ends a token inside a word: around
+# line breaks and between a letter or digit and a symbol.  An apostrophe may
+# belong to the letters after it.
+WORD_PARTS = re.compile(r"(?=[!-&(-/:-@\[-`{-~\n])(?:(?<=[^\W_])|(?<=[.,;:!?])(?=\n))|(?<=\n)(?<=\S\n)(?=\S)")
 # Parts of texts that keep their tokens as a line of a longer text.
 LINE = re.compile(r" ?\S(?:.*\S)?", re.S)
 LINES_AT_ONCE = 100
@@ -42,18 +47,25 @@ def _byte_characters() -> dict[str, int]:
     return {chr(b): b for b in printable} | {chr(0x100 + n): b for n, b in enumerate(others)}
 
 
-class Kept(dict):
-    """Strings and their ids, forgotten when they grow too large."""
+def text_runs(texts: pa.StringArray, size: int = TEXT_BYTES) -> Iterator[tuple[int, int]]:
+    """First row and number of rows of runs that hold about size bytes each."""
+    ends = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
+    cuts = np.flatnonzero(np.diff(ends // size, prepend=-1)).tolist() + [len(texts)]
+    return ((a, b - a) for a, b in zip(cuts[:-1], cuts[1:]))
 
-    weight = 0
 
-    def add(self, wanted: Iterable[str], encode: Callable[[list[str]], list[bytes]]) -> None:
-        if self.weight > KEPT_CHARACTERS:
-            self.clear()
-            self.weight = 0
-        new = list(set(wanted).difference(self))
-        self.weight += sum(map(len, new)) + 20 * len(new)
-        self.update(zip(new, encode(new)))
+def _gather(ids: np.ndarray, sizes: np.ndarray, which: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """ids holds strings' ids one after another, sizes how many each has: the
+    same for the strings at the places in which."""
+    starts, size = (np.cumsum(sizes) - sizes)[which], sizes[which]
+    places = np.repeat(starts - np.cumsum(size) + size, size)
+    places += np.arange(len(places))
+    return ids[places], size
+
+
+def _sums(sizes: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Sums of the sizes between offsets."""
+    return np.diff(np.r_[0, np.cumsum(sizes)][offsets])
 
 
 class WordEncoder:
@@ -63,39 +75,88 @@ class WordEncoder:
     ids, so that a text's tokens are shorter than the text."""
 
     def __init__(self, lossless: bool = False) -> None:
-        self.known = Kept()
+        self.parts: dict[str, bytes] = {}
+        self.weight = 0
         self.exact_bytes = self.token_bytes() if lossless else None
 
-    def encode_parts(self, parts: list[str]) -> list[bytes]:
-        """The ids of parts of texts."""
-        raise NotImplementedError
-
     def token_bytes(self) -> list[bytes]:
         """The bytes that each id stands for."""
         raise NotImplementedError
 
-    def _encode_new(self, words: list[str]) -> list[bytes]:
-        parts = [w[:-1] if w.endswith(" ") else " " + w for w in words]
-        found = self.encode_parts(parts)
+    def even(self, text: str) -> bool:
+        """Whether each of a text's spaces begins a word that can be encoded apart."""
+        raise NotImplementedError
+
+    def cut(self, text: str) -> list[str]:
+        """The words of any other text; none if it must be encoded whole."""
+        return []
+
+    def cut_words(self, words: str) -> str:
+        """Put PART between the parts of words that can be encoded apart."""
+        return words
+
+    def _library(self, parts: list[str]) -> list[bytes]:
+        """The ids of parts of texts."""
+        raise NotImplementedError
+
+    def _encode_new(self, parts: list[str]) -> list[bytes]:
+        found = self._library(parts)
         if self.exact_bytes is None:
             return found
         table = self.exact_bytes
         same = lambda part, ids: b"".join([table[i] for i in array("I", ids)]) == part.encode("utf-8", "replace")
         return [ids if same(part, ids) else b"" for part, ids in zip(parts, found)]
 
-    def cut(self, text: str) -> list[str]:
-        """The words of a text: each without the space before it, or, where
-        none stands before it, with a space put after it."""
-        if ODD_SPACE.search(text):
-            return [part + " " for part in BEFORE_WORD.split(text)]
-        words = text.split(" ")
-        words[0] += " "
-        return words
-
-    def encode(self, texts: list[str]) -> list[np.ndarray]:
-        cut = [self.cut(t) if t else [] for t in texts]
-        self.known.add(chain.from_iterable(cut), self._encode_new)
-        return [np.frombuffer(b"".join(map(self.known.__getitem__, words)), dtype=np.uint32) for words in cut]
+    def _encode_parts(self, parts: list[str]) -> list[bytes]:
+        """The ids of distinct parts, of which those not kept are encoded."""
+        if self.weight > KEPT_CHARACTERS:
+            self.parts.clear()
+            self.weight = 0
+        found = list(map(self.parts.get, parts))
+        new = [p for p, ids in zip(parts, found) if ids is None]
+        encoded = self._encode_new(new)
+        self.parts.update(zip(new, encoded))
+        self.weight += sum(map(len, new)) + 20 * len(new)
+        rest = iter(encoded)
+        return [next(rest) if ids is None else ids for ids in found]
+
+    def encode(self, texts: list[str | None]) -> list[np.ndarray]:
+        """The ids of each text.  The more texts at once, the fewer words are
+        encoded again."""
+        if not texts:
+            return []
+        texts = [t or "" for t in texts]
+        clean = [BREAK not in t and PART not in t for t in texts]
+        even = [c and self.even(t) for t, c in zip(texts, clean)]
+        split = pc.split_pattern(pa.array([t if e else "" for t, e in zip(texts, even)], pa.string()), " ")
+        # No space stands before a text's first word.  Other texts stand there too.
+        first = split.offsets.to_numpy()[:-1]
+        inner = np.ones(len(split.values), dtype=bool)
+        inner[first] = False
+        words = split.values.filter(pa.array(inner)).dictionary_encode()
+        starts = [[w] if e else self.cut(t) if c else [] for t, e, c, w in zip(texts, even, clean, split.values.take(pa.array(first)).to_pylist())]
+
+        # All distinct words are cut by one call, and each distinct part is encoded.
+        n = len(words.dictionary)
+        spaced = pc.binary_join(pa.ListArray.from_arrays(pa.array([0, n], pa.int32()), words.dictionary), BREAK + " ")[0].as_py()
+        joined = BREAK.join([*([" " + spaced] if n else []), *chain.from_iterable(starts)])
+        cut = pc.split_pattern(pc.split_pattern(pa.array([self.cut_words(joined)]), BREAK).values, PART)
+        parts = cut.values.dictionary_encode()
+        found = self._encode_parts(parts.dictionary.to_pylist())
+        sizes = np.fromiter(map(len, found), np.int64, len(found)) // 4
+        ids, sizes = _gather(np.frombuffer(b"".join(found), dtype=np.uint32), sizes, parts.indices.to_numpy())
+        sizes = _sums(sizes, cut.offsets.to_numpy())
+
+        # A text's first words are one entry, after those of all other words.
+        sizes = np.r_[sizes[:n], _sums(sizes[n:], np.cumsum([0, *map(len, starts)]))]
+        which = np.empty(len(inner), dtype=np.int64)
+        which[inner], which[first] = words.indices.to_numpy(), np.arange(n, len(sizes))
+        ids, sizes = _gather(ids, sizes, which)
+        out = np.split(ids, np.cumsum(sizes)[first[1:] - 1])
+        whole = [i for i, (t, start) in enumerate(zip(texts, starts)) if t and not start]
+        for i, found in zip(whole, self._encode_new([texts[i] for i in whole])):
+            out[i] = np.frombuffer(found, dtype=np.uint32)
+        return out
 
 
 class ByteBpe(WordEncoder):
@@ -118,7 +179,6 @@ class ByteBpe(WordEncoder):
         self.by_word = (
             split.get("type") == "ByteLevel" and split.get("use_regex", True) and not split.get("add_prefix_space") and not settings["normalizer"]
         )
-        self.parts = Kept()
         self.spelling = {b: c for c, b in _byte_characters().items() if b != ord("\n")}
         self.sizes = np.array([len(t) for t in self.token_bytes()], dtype=np.int64)
         super().__init__()
@@ -147,29 +207,17 @@ class ByteBpe(WordEncoder):
             found.update((p, raw[a:b]) for p, a, b in zip(lines, [0, *(breaks[:-1] + 4).tolist()], breaks.tolist()))
         return [found[p] for p in parts]
 
+    def _by_word(self, text: str) -> bool:
+        return self.by_word and not any(s in text for s in self.whole)
+
+    def even(self, text: str) -> bool:
+        return self._by_word(text) and not ODD_SPACE.search(text)
+
     def cut(self, text: str) -> list[str]:
-        return super().cut(text) if self.by_word and not any(s in text for s in self.whole) else [text + " "]
-
-    def encode_parts(self, parts: list[str]) -> list[bytes]:
-        if not self.by_word:
-            return self._library(parts)
-        joined = BREAK + BREAK.join(parts)
-        whole = [s for s in self.whole if s in joined]  # such parts are whole texts
-        if whole:
-            texts = [p for p in parts if any(s in p for s in whole)]
-            words = list(set(parts).difference(texts))
-            found = dict(zip(texts, self._library(texts))) | dict(zip(words, self.encode_parts(words)))
-            return [found[p] for p in parts]
-        # All words are cut by one call and their ids joined by another: calls for
-        # each word would take longer than the library.
-        cut = WORD_PARTS.split(joined)[1:]
-        first = np.flatnonzero([c[0] == BREAK for c in cut])
-        cut = [c.lstrip(BREAK) for c in cut]
-        self.parts.add(cut, self._library)
-        ids = [self.parts[c] for c in cut]
-        ends = np.cumsum([0, *map(len, ids)])
-        starts, raw = ends[first].tolist(), b"".join(ids)
-        return [raw[a:b] for a, b in zip(starts, [*starts[1:], len(raw)])]
+        return BEFORE_WORD.split(text) if self._by_word(text) else []
+
+    def cut_words(self, words: str) -> str:
+        return WORD_PARTS.sub(PART, words)
 
     def token_bytes(self) -> list[bytes]:
         byte = _byte_characters()
@@ -190,13 +238,11 @@ class Pieces(WordEncoder):
         self.by_word = not any(SPACE_PIECE in self.model.id_to_piece(i).lstrip(SPACE_PIECE) for i in range(self.size))
         super().__init__(lossless)
 
-    def cut(self, text: str) -> list[str]:
-        """Words of a text that begins with the space the model puts there."""
-        if self.by_word and not ODD_SPACE.search(text) and SPACE_PIECE not in text:
-            return text.split(" ")[1:]
-        return [text + " "]
+    def even(self, text: str) -> bool:
+        """Texts begin with the space that the model puts there."""
+        return self.by_word and not ODD_SPACE.search(text) and SPACE_PIECE not in text
 
-    def encode_parts(self, parts: list[str]) -> list[bytes]:
+    def _library(self, parts: list[str]) -> list[bytes]:
         return [array("I", ids).tobytes() for ids in self.model.encode([p[1:] for p in parts], num_threads=1)]
 
     def token_bytes(self) -> list[bytes]:

@@ -10,13 +10,14 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import sentencepiece
 from tokenizers import Tokenizer
 
 from railyard.llm import token_files
 from railyard.llm.token_alignment import align_documents, alignment_report, common_ends
-from railyard.llm.word_encoding import ByteBpe, Pieces
+from railyard.llm.word_encoding import ByteBpe, Pieces, text_runs
 
 FOLDER = os.environ["TOKENIZER_DIR"]
 BYTES, PIECES = f"{FOLDER}/byte_bpe_50k.json", f"{FOLDER}/piece_bpe_32k.model"
@@ -68,6 +69,18 @@ def test_pieces_encode_like_whole_texts():
     assert [ids.tolist() for ids in found] == sentencepiece.SentencePieceProcessor(model_file=PIECES).encode(texts)
 
 
+def test_many_short_texts_are_encoded_at_once():
+    assert list(text_runs(pa.array(["a word", None, ""] * 1000))) == [(0, 3000)]
+    runs = list(text_runs(pa.array(["four"] * 10 + [None]), size=10))
+    assert [r[0] for r in runs[1:]] == [a + n for a, n in runs[:-1]] and sum(n for _, n in runs) == 11 and max(n for _, n in runs) <= 4
+    assert list(text_runs(pa.array([], pa.string()))) == []
+
+
+def test_control_characters_in_texts():
+    texts = ["a\0b c, d", "\1", "x \1 y.", "plain text", "\0 \0", None]
+    assert [ids.tolist() for ids in ByteBpe(BYTES).encode(texts)] == [tokenizer(False).encode(t or "", add_special_tokens=False).ids for t in texts]
+
+
 def test_common_ends():
     rng = np.random.default_rng(1)
     for density in (0.2, 0.5, 0.95):
