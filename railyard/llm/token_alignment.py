@@ -23,6 +23,7 @@ import hashlib
 import os
 from collections.abc import Callable, Iterator
 from functools import lru_cache
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -31,11 +32,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from railyard.llm.text import staged
-from railyard.llm.word_encoding import ByteBpe, Pieces
+from railyard.llm.word_encoding import ByteBpe, Pieces, text_runs
 from railyard.session import ship_package
 
 
 COLUMNS = ("a_ids", "b_ids", "a_ends", "b_ends")
+# Text that is encoded at once: two vocabularies take longer for new words, so
+# more text than usual shares them.
+TEXT_BYTES = 8 << 20
 
 
 def common_ends(a: list[int], b: list[int]) -> tuple[np.ndarray, np.ndarray]:
@@ -83,17 +87,15 @@ class Aligner:
         self.a, self.b = ByteBpe(bytes_path), Pieces(pieces_path, lossless=True)
         self.a_sizes, self.b_sizes = self.a.sizes, np.array([len(t) for t in self.b.exact_bytes], dtype=np.int64)
 
-    def align(self, texts: list[str | None]) -> list[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+    def align(self, texts: list[str | None]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
         """Of each text: ids of both vocabularies, and the common ends."""
         spaced = [" " + t if t else "" for t in texts]
-        out = []
         for text, a, b in zip(spaced, self.a.encode(spaced), self.b.encode(spaced)):
             a_ends, b_ends = self.a_sizes[a].cumsum(), self.b_sizes[b].cumsum()
             size = len(text.encode("utf-8", "replace"))
             if size and not (len(a) and len(b) and a_ends[-1] == b_ends[-1] == size):
                 a, b, a_ends, b_ends = a[:0], b[:0], a_ends[:0], b_ends[:0]
-            out.append((a, b, *common_ends(a_ends.tolist(), b_ends.tolist())))
-        return out
+            yield (a, b, *common_ends(a_ends.tolist(), b_ends.tolist()))
 
 
 @lru_cache(maxsize=1)
@@ -112,10 +114,11 @@ def _ship(docs: DataFrame, bytes_path: str, pieces_path: str) -> Callable[[Itera
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         aligner = _aligner(*map(SparkFiles.get, names))
         for batch in batches:
-            for start in range(0, batch.num_rows, 128):
-                part = batch.slice(start, 128)
-                found = aligner.align(part.column(1).to_pylist())
-                yield pa.RecordBatch.from_arrays([part.column(0), *map(_lists, zip(*found))], names=["doc_id", *COLUMNS])
+            for start, size in text_runs(batch.column(1), TEXT_BYTES):
+                found = aligner.align(batch.column(1).slice(start, size).to_pylist())
+                for at in range(start, start + size, 128):
+                    part = batch.column(0).slice(at, min(128, start + size - at))
+                    yield pa.RecordBatch.from_arrays([part, *map(_lists, zip(*islice(found, len(part))))], names=["doc_id", *COLUMNS])
 
     return align
 
@@ -142,6 +145,13 @@ def _items(column: pa.ListArray) -> Iterator[np.ndarray]:
     return (values[x:y] for x, y in zip(offsets[:-1], offsets[1:]))
 
 
+def linked_pairs(a: np.ndarray, b: np.ndarray, a_ends: np.ndarray, b_ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct pairs of ids that a text links, packed into one number each,
+    and how often it links them.  Texts link the same pairs again and again, so
+    this takes a fraction of the room of all links."""
+    return np.unique(a[a_ends - 1].astype(np.int64) << 32 | b[b_ends - 1], return_counts=True)
+
+
 class GroupText:
     """Groups of tokens as text: a1,a2|b1;a3|b2,b3, in decimal ids."""
 
@@ -179,20 +189,23 @@ def alignment_report(docs: DataFrame, bytes_path: str, pieces_path: str) -> Data
     def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         group_text = GroupText()
         for batch in align(batches):
-            rows, links = [], []
+            rows, links, times = [], [], []
             for a, b, a_ends, b_ends in zip(*map(_items, batch.columns[1:])):
-                links.append(a[a_ends - 1].astype(np.int64) << 32 | b[b_ends - 1])
+                for found, part in zip((links, times), linked_pairs(a, b, a_ends, b_ends)):
+                    found.append(part)
                 text = group_text(a, b, a_ends, b_ends) if len(a) else ""
                 rows.append((len(a), len(b), len(a_ends), hashlib.sha256(text.encode()).hexdigest() if text else ""))
             n_a, n_b, n_groups, sha = zip(*rows)
             counts = [pa.array(x, pa.int64()) for x in (n_a, n_b, n_groups)]
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), *counts, pa.array(sha), _lists(tuple(links), np.int64)], names=["doc_id", "n_a", "n_b", "n_groups", "groups_sha256", "links"]
+                [batch.column(0), *counts, pa.array(sha), _lists(tuple(links), np.int64), _lists(tuple(times))],
+                names=["doc_id", "n_a", "n_b", "n_groups", "groups_sha256", "links", "times"],
             )
 
-    schema = "doc_id long, n_a long, n_b long, n_groups long, groups_sha256 string, links array<long>"
+    schema = "doc_id long, n_a long, n_b long, n_groups long, groups_sha256 string, links array<long>, times array<int>"
     aligned = staged(docs.select("doc_id", "text").mapInArrow(digest, schema), "alignment")
-    counts = aligned.select(F.explode("links").alias("pair")).groupBy("pair").count().orderBy("pair").toArrow()
+    linked = aligned.select(F.inline(F.arrays_zip("links", "times")).alias("pair", "times"))
+    counts = linked.groupBy("pair").agg(F.sum("times")).orderBy("pair").toArrow()
     pairs, totals = (counts.column(n).to_numpy() for n in (0, 1))
     highest = np.zeros(int((pairs & 0xFFFFFFFF).max(initial=0)) + 1, dtype=np.int64)
     np.maximum.at(highest, pairs & 0xFFFFFFFF, totals)
@@ -202,9 +215,9 @@ def alignment_report(docs: DataFrame, bytes_path: str, pieces_path: str) -> Data
         pairs, totals, best = table.value
         for batch in batches:
             rows = []
-            for links in _items(batch.column(5)):
+            for links, times in zip(_items(batch.column(5)), _items(batch.column(6))):
                 at = np.searchsorted(pairs, links)
-                rows.append((len(links), int(best[at].sum()), int(totals[at].sum())))
+                rows.append((int(times.sum()), int(times[best[at]].sum()), int((totals[at] * times).sum())))
             sums = [pa.array(x, pa.int64()) for x in zip(*rows)]
             yield pa.RecordBatch.from_arrays(
                 [*batch.columns[:4], *sums, batch.column(4)],

@@ -16,7 +16,7 @@ import sentencepiece
 from tokenizers import Tokenizer
 
 from railyard.llm import token_files
-from railyard.llm.token_alignment import align_documents, alignment_report, common_ends
+from railyard.llm.token_alignment import align_documents, alignment_report, common_ends, linked_pairs
 from railyard.llm.word_encoding import ByteBpe, Pieces, text_runs
 
 FOLDER = os.environ["TOKENIZER_DIR"]
@@ -93,6 +93,13 @@ def test_common_ends():
     assert [len(x) for x in common_ends([], [])] == [0, 0]
 
 
+def test_links_are_kept_once_for_each_pair():
+    ids, ends = np.array([5, 7] * 1000 + [5]), np.arange(1, 2002)
+    pairs, times = linked_pairs(ids, ids + 1, ends, ends)
+    assert pairs.tolist() == [5 << 32 | 6, 7 << 32 | 8] and times.tolist() == [1001, 1000]
+    assert [len(x) for x in linked_pairs(ids[:0], ids[:0], ends[:0], ends[:0])] == [0, 0]
+
+
 def plain_alignment(text: str | None, a_bytes: list[bytes], b_bytes: list[bytes]) -> list[tuple[list[int], list[int]]]:
     """Groups of ids, found by looking for each A end among the B ends."""
     if not text:
